@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.plans import customers as cust
-from starload.plans import facts, reports
+from starload.plans import facts, quality, reports
 from starload.sources.tables import Tables
 
 
@@ -183,3 +183,82 @@ def load_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def business_rule_check(spark: SparkSession, root: str) -> DataFrame:
     return facts.business_rule_check(_t(spark, root).rental_records)
+
+
+def rentals_fact_build(spark: SparkSession, root: str) -> DataFrame:
+    """Build fact rows for every batch, store them partitioned by batch_date, return the stored table."""
+    from starload.session import work_dir
+    from starload.sources.tables import read_fact, write_fact
+    t = _t(spark, root)
+    target = work_dir(spark, "rentals_fact") + "/rentals_fact"
+    write_fact(facts.build_rentals_fact(t.rental_records, _dims(t)), target)
+    return read_fact(spark, target)
+
+
+def rental_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine rejected raw rows in a folder partitioned by batch_date and return them."""
+    from starload.session import work_dir
+    t = _t(spark, root)
+    target = work_dir(spark, "quarantine") + "/rental_rejects"
+    facts.rental_rejects(t.rental_records, _dims(t)).write.mode("overwrite").partitionBy("batch_date").parquet(target)
+    return spark.read.parquet(target).select("rental_id", "customer_id", "batch_date", "received_at", "reason",
+                                             "missing_keys")
+
+
+# Raw-rental audits ---------------------------------------------------------------------------
+
+def unmatched_cars(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return quality.unmatched_cars(t.rental_records, t.cars)
+
+
+def unmatched_location_names(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return quality.unmatched_location_names(t.rental_records, t.locations)
+
+
+def location_name_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return quality.location_name_reconcile(t.rental_records, t.locations)
+
+
+def late_rentals(spark: SparkSession, root: str) -> DataFrame:
+    return quality.late_rentals(_t(spark, root).rental_records)
+
+
+def batch_volume_trend(spark: SparkSession, root: str) -> DataFrame:
+    return quality.batch_volume_trend(_t(spark, root).rental_records)
+
+
+def duplicate_rental_ids(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_rental_ids(_t(spark, root).rental_records)
+
+
+def amount_corrections(spark: SparkSession, root: str) -> DataFrame:
+    return quality.amount_corrections(_t(spark, root).rental_records)
+
+
+def approx_distinct_customers_per_location(spark: SparkSession, root: str) -> DataFrame:
+    return quality.approx_distinct_customers_per_location(_t(spark, root).rental_records)
+
+
+def approx_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return quality.approx_amount_quantiles(_t(spark, root).rental_records)
+
+
+# Warehouse checks ---------------------------------------------------------------------------
+
+def key_constraint_check(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return quality.key_constraint_check(t.locations, t.cars, t.calendar, t.customer_versions, t.loaded_rentals)
+
+
+def foreign_key_check(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    dims = {"customer_versions": t.customer_versions, "cars": t.cars, "locations": t.locations,
+            "calendar": t.calendar}
+    return quality.foreign_key_check(t.loaded_rentals, dims)
+
+
+def fact_preview(spark: SparkSession, root: str) -> DataFrame:
+    return quality.fact_preview(_t(spark, root).loaded_rentals)

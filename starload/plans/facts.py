@@ -210,3 +210,121 @@ def business_rule_check(raw: DataFrame) -> DataFrame:
         F.count_if(F.col("quantity") <= 0).alias("nonpositive_quantity"),
         F.count_if(F.col("rental_id") == "").alias("empty_rental_id"),
     )
+
+
+# DuckDB statements stating the same results over the raw tables --------------------------
+
+# Exact yyyy-MM-dd parsing of a text expression, as DuckDB SQL.
+def _exact_date_sql(expr: str) -> str:
+    return (f"CASE WHEN regexp_full_match({expr}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            f"THEN TRY_CAST(try_strptime({expr}, '%Y-%m-%d') AS DATE) END")
+
+
+_COMPLETE_SQL = """rental_id IS NOT NULL AND customer_id IS NOT NULL AND car.make IS NOT NULL
+  AND car.model IS NOT NULL AND car.year IS NOT NULL AND rental_period.start_date IS NOT NULL
+  AND rental_period.end_date IS NOT NULL AND rental_location.pickup_location IS NOT NULL
+  AND rental_location.dropoff_location IS NOT NULL AND amount IS NOT NULL AND quantity IS NOT NULL"""
+
+_FLAT_SQL = f"""SELECT rental_id, customer_id, car.make AS make, car.model AS model, car.year AS year,
+    rental_location.pickup_location AS pickup_location, rental_location.dropoff_location AS dropoff_location,
+    amount, quantity, batch_date, received_at,
+    {_exact_date_sql('rental_period.start_date')} AS start_date,
+    {_exact_date_sql('rental_period.end_date')} AS end_date,
+    COALESCE({_COMPLETE_SQL}, FALSE) AS complete
+  FROM rental_records"""
+
+_KEYS_SQL = """LEFT JOIN (SELECT customer_id, customer_key FROM customer_versions WHERE is_current) cu
+    ON f.customer_id = cu.customer_id
+  LEFT JOIN cars ca ON f.make = ca.make AND f.model = ca.model AND f.year = ca.year
+  LEFT JOIN locations p ON f.pickup_location = p.location_name
+  LEFT JOIN locations d ON f.dropoff_location = d.location_name
+  LEFT JOIN calendar s ON f.start_date = s.date
+  LEFT JOIN calendar e ON f.end_date = e.date"""
+
+_KEY_COLS_SQL = """cu.customer_key, ca.car_key, p.location_key AS pickup_location_key,
+  d.location_key AS dropoff_location_key, s.date_key AS start_date_key, e.date_key AS end_date_key"""
+
+_MATCH_SQL = """(SELECT COUNT(*) FROM customer_versions x WHERE x.is_current AND x.customer_id = f.customer_id) AS n_cu,
+  (SELECT COUNT(*) FROM cars x WHERE x.make = f.make AND x.model = f.model AND x.year = f.year) AS n_ca,
+  (SELECT COUNT(*) FROM locations x WHERE x.location_name = f.pickup_location) AS n_p,
+  (SELECT COUNT(*) FROM locations x WHERE x.location_name = f.dropoff_location) AS n_d,
+  (SELECT COUNT(*) FROM calendar x WHERE x.date = f.start_date) AS n_s,
+  (SELECT COUNT(*) FROM calendar x WHERE x.date = f.end_date) AS n_e"""
+
+_DURATION_SQL = "CAST(f.end_date - f.start_date AS INTEGER)"
+_TOTAL_SQL = "CAST(f.amount * f.quantity AS DOUBLE)"
+
+RENTAL_MEASURES_SQL = f"""
+WITH f AS ({_FLAT_SQL})
+SELECT rental_id, batch_date, received_at, start_date, end_date, {_DURATION_SQL} AS rental_duration_days,
+  {_TOTAL_SQL} AS total_rental_amount,
+  CASE WHEN {_DURATION_SQL} > 0
+       THEN CAST(ROUND(CAST(CAST({_TOTAL_SQL} / {_DURATION_SQL} AS VARCHAR) AS DECIMAL(38,20)), 2) AS DOUBLE)
+       ELSE 0.0 END AS average_daily_rental_amount,
+  COALESCE({_DURATION_SQL} > 7, FALSE) AS is_long_rental
+FROM f WHERE complete
+"""
+
+RENTAL_KEY_RESOLUTION_SQL = f"""
+WITH f AS ({_FLAT_SQL})
+SELECT f.rental_id, f.customer_id, f.make, f.model, f.year, f.pickup_location, f.dropoff_location, f.batch_date,
+  {_KEY_COLS_SQL}
+FROM f {_KEYS_SQL}
+WHERE f.complete
+"""
+
+RENTALS_FACT_BUILD_SQL = f"""
+WITH f AS ({_FLAT_SQL})
+SELECT f.rental_id, {_KEY_COLS_SQL}, f.amount, f.quantity, {_DURATION_SQL} AS rental_duration_days,
+  {_TOTAL_SQL} AS total_rental_amount,
+  CASE WHEN {_DURATION_SQL} > 0
+       THEN CAST(ROUND(CAST(CAST({_TOTAL_SQL} / {_DURATION_SQL} AS VARCHAR) AS DECIMAL(38,20)), 2) AS DOUBLE)
+       ELSE 0.0 END AS average_daily_rental_amount,
+  COALESCE({_DURATION_SQL} > 7, FALSE) AS is_long_rental, f.batch_date
+FROM f {_KEYS_SQL}
+WHERE f.complete AND cu.customer_key IS NOT NULL AND ca.car_key IS NOT NULL AND p.location_key IS NOT NULL
+  AND d.location_key IS NOT NULL AND s.date_key IS NOT NULL AND e.date_key IS NOT NULL
+"""
+
+UNRESOLVED_KEY_COUNTS_SQL = f"""
+WITH f AS ({_FLAT_SQL}), m AS (SELECT f.batch_date, {_MATCH_SQL} FROM f WHERE f.complete)
+SELECT batch_date, COUNT(*) FILTER (WHERE n_cu = 0) AS missing_customer, COUNT(*) FILTER (WHERE n_ca = 0) AS missing_car,
+  COUNT(*) FILTER (WHERE n_p = 0) AS missing_pickup, COUNT(*) FILTER (WHERE n_d = 0) AS missing_dropoff,
+  COUNT(*) FILTER (WHERE n_s = 0) AS missing_start_date, COUNT(*) FILTER (WHERE n_e = 0) AS missing_end_date
+FROM m GROUP BY batch_date
+"""
+
+LOAD_ROW_COUNTS_SQL = f"""
+WITH f AS ({_FLAT_SQL}), m AS (SELECT f.batch_date, f.complete, {_MATCH_SQL} FROM f),
+p AS (SELECT batch_date, complete, n_cu * n_ca * n_p * n_d * n_s * n_e AS prod FROM m)
+SELECT batch_date, COUNT(*) AS rows_read, COUNT(*) FILTER (WHERE complete) AS rows_complete,
+  COUNT(*) - COUNT(*) FILTER (WHERE complete) AS dropped_incomplete,
+  COUNT(*) FILTER (WHERE complete AND prod > 0) AS rows_resolved,
+  COUNT(*) FILTER (WHERE complete) - COUNT(*) FILTER (WHERE complete AND prod > 0) AS dropped_unresolved,
+  CAST(COALESCE(SUM(prod) FILTER (WHERE complete), 0) AS BIGINT) AS rows_loaded
+FROM p GROUP BY batch_date
+"""
+
+RENTAL_REJECTS_SQL = f"""
+WITH f AS ({_FLAT_SQL}), m AS (SELECT f.rental_id, f.customer_id, f.batch_date, f.received_at, f.complete, {_MATCH_SQL} FROM f)
+SELECT rental_id, customer_id, batch_date, received_at,
+  CASE WHEN NOT complete THEN 'incomplete' WHEN n_cu = 0 THEN 'missing_customer' WHEN n_ca = 0 THEN 'missing_car'
+       WHEN n_p = 0 THEN 'missing_pickup' WHEN n_d = 0 THEN 'missing_dropoff' WHEN n_s = 0 THEN 'missing_start_date'
+       WHEN n_e = 0 THEN 'missing_end_date' END AS reason,
+  CAST(CASE WHEN NOT complete THEN 0 ELSE (n_cu = 0)::INT + (n_ca = 0)::INT + (n_p = 0)::INT + (n_d = 0)::INT
+       + (n_s = 0)::INT + (n_e = 0)::INT END AS INTEGER) AS missing_keys
+FROM m
+WHERE NOT complete OR n_cu = 0 OR n_ca = 0 OR n_p = 0 OR n_d = 0 OR n_s = 0 OR n_e = 0
+"""
+
+BUSINESS_RULE_CHECK_SQL = f"""
+WITH f AS ({_FLAT_SQL})
+SELECT batch_date, COUNT(*) FILTER (WHERE start_date IS NULL) AS bad_start_date,
+  COUNT(*) FILTER (WHERE end_date IS NULL) AS bad_end_date,
+  COUNT(*) FILTER (WHERE end_date < start_date) AS negative_duration,
+  COUNT(*) FILTER (WHERE end_date = start_date) AS zero_duration,
+  COUNT(*) FILTER (WHERE amount <= 0) AS nonpositive_amount,
+  COUNT(*) FILTER (WHERE quantity <= 0) AS nonpositive_quantity,
+  COUNT(*) FILTER (WHERE rental_id = '') AS empty_rental_id
+FROM f WHERE complete GROUP BY batch_date
+"""
