@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.plans import customers as cust
-from starload.plans import facts, quality, reports
+from starload.plans import facts, feeds, quality, reports
 from starload.sources.tables import Tables
 
 
@@ -262,3 +262,91 @@ def foreign_key_check(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_preview(spark: SparkSession, root: str) -> DataFrame:
     return quality.fact_preview(_t(spark, root).loaded_rentals)
+
+
+# Customer feed and type 2 dimension ---------------------------------------------------------
+
+def customer_feed_parse(spark: SparkSession, root: str) -> DataFrame:
+    """Parse every feed line; rejected lines are kept with their status as a quarantine."""
+    from starload.sources.customer_feed import parse_customer_lines
+    return parse_customer_lines(_t(spark, root).customer_feed)
+
+
+def customer_feed_changes(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return feeds.customer_feed_changes(t.customer_feed, t.customer_versions)
+
+
+def feed_customers_absent(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return feeds.feed_customers_absent(t.customer_feed, t.customer_versions)
+
+
+def _first_feed_day(t: Tables):
+    return t.customer_feed.agg(F.min("batch_date")).first()[0]
+
+
+def customer_scd2_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the first feed day to the starting dimension and store the result as a new snapshot."""
+    from starload.operators.scd2 import scd2_merge_day
+    from starload.plans.warehouse import DimensionStore
+    from starload.session import work_dir
+    t = _t(spark, root)
+    day = _first_feed_day(t)
+    store = DimensionStore(spark, work_dir(spark, "customer_dim"))
+    store.seed(t.customer_versions)
+    lines = t.customer_feed.filter(F.col("batch_date") == F.lit(day))
+    store.write(day, scd2_merge_day(store.read(), feeds.ok_feed(lines)))
+    return store.read(day)
+
+
+def customer_scd2_literal(spark: SparkSession, root: str) -> DataFrame:
+    """The original merge on the first feed day: plain comparison, every line inserted."""
+    from starload.operators.scd2 import CUSTOMER_COLUMNS
+    from starload.plans.daily_load import dimension_timeline
+    t = _t(spark, root)
+    day = _first_feed_day(t)
+    lines = t.customer_feed.filter(F.col("batch_date") == F.lit(day))
+    return dimension_timeline(t.customer_versions, lines, literal=True).select(*CUSTOMER_COLUMNS)
+
+
+def customer_dim_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Every feed day applied oldest first to the starting dimension, in one set-based pass."""
+    from starload.operators.scd2 import scd2_replay
+    t = _t(spark, root)
+    return scd2_replay(t.customer_versions, feeds.ok_feed(t.customer_feed))
+
+
+def customer_current_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Repair several current rows per customer and store the repaired dimension as a new snapshot."""
+    from starload.plans.warehouse import DimensionStore
+    from starload.session import work_dir
+    t = _t(spark, root)
+    store = DimensionStore(spark, work_dir(spark, "customer_dim"))
+    store.seed(cust.customer_current_dedup(t.customer_versions))
+    return store.read()
+
+
+# Daily load --------------------------------------------------------------------------------
+
+def _load_inputs(t: Tables):
+    from starload.plans.daily_load import LoadInputs
+    return LoadInputs(rental_records=t.rental_records, customer_feed=t.customer_feed,
+                      customer_versions=t.customer_versions, locations=t.locations, cars=t.cars,
+                      calendar=t.calendar)
+
+
+def daily_rental_load(spark: SparkSession, root: str) -> DataFrame:
+    """Run every batch day in order into a fresh warehouse and return the fact table."""
+    from starload.plans.daily_load import run_daily_load
+    from starload.session import work_dir
+    t = _t(spark, root)
+    return run_daily_load(spark, _load_inputs(t), work_dir(spark, "warehouse")).read()
+
+
+def daily_rental_load_literal(spark: SparkSession, root: str) -> DataFrame:
+    """The original load, flaws included: every feed line a version, fact rows appended."""
+    from starload.plans.daily_load import run_daily_load
+    from starload.session import work_dir
+    t = _t(spark, root)
+    return run_daily_load(spark, _load_inputs(t), work_dir(spark, "warehouse"), literal=True).read()

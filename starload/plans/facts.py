@@ -46,11 +46,20 @@ class Dimensions:
     locations: DataFrame
     cars: DataFrame
     calendar: DataFrame
-    customers: DataFrame  # full customer dimension; lookups use its current rows
+    customers: DataFrame | None = None  # full customer dimension; lookups use its current rows
+    # Alternatively, per-day snapshots (customer_id, customer_key, is_current, day): a rental
+    # then takes the versions current after its own batch day's merge.
+    customers_by_day: DataFrame | None = None
 
     def current_customers(self) -> DataFrame:
         return scd2_current(self.customers)
 
+    def customer_lookup(self):
+        if self.customers_by_day is not None:
+            return ({"customer_id": "customer_id", "batch_date": "day"},
+                    self.customers_by_day.filter(F.col("is_current")))
+        return {"customer_id": "customer_id"}, self.current_customers()
+
 
 def is_complete() -> Column:
     """True when every mandatory leaf is non-NULL; empty text, zero and negatives pass."""
@@ -90,8 +99,9 @@ def add_measures(flat: DataFrame) -> DataFrame:
 
 def _lookups(dims: Dimensions):
     """(df column(s) -> dim column(s), dim table, key, output name) for the six keys, in reason order."""
+    on, customers = dims.customer_lookup()
     return [
-        ({"customer_id": "customer_id"}, dims.current_customers(), "customer_key", "customer_key"),
+        (on, customers, "customer_key", "customer_key"),
         ({"make": "make", "model": "model", "year": "year"}, dims.cars, "car_key", "car_key"),
         ({"pickup_location": "location_name"}, dims.locations, "location_key", "pickup_location_key"),
         ({"dropoff_location": "location_name"}, dims.locations, "location_key", "dropoff_location_key"),
