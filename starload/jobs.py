@@ -350,3 +350,104 @@ def daily_rental_load_literal(spark: SparkSession, root: str) -> DataFrame:
     from starload.session import work_dir
     t = _t(spark, root)
     return run_daily_load(spark, _load_inputs(t), work_dir(spark, "warehouse"), literal=True).read()
+
+
+# Warehouse administration and storage ------------------------------------------------------
+
+def star_schema_create(spark: SparkSession, root: str) -> DataFrame:
+    """Create the warehouse database and tables under a fresh folder and seed the static dimensions."""
+    from starload.plans.dimensions import star_schema_create as create
+    from starload.session import work_dir
+    t = _t(spark, root)
+    return create(spark, "rental_dw", work_dir(spark, "rental_dw") + "/rental_dw.db", t.locations, t.cars,
+                  t.calendar)
+
+
+def static_dimension_load(spark: SparkSession, root: str) -> DataFrame:
+    """Label the seed rows, write the loaded ones to the location and car dimensions, return the labels."""
+    from starload.plans.dimensions import load_static_dimensions
+    from starload.session import work_dir
+    t = _t(spark, root)
+    return load_static_dimensions(t.locations, t.cars, work_dir(spark, "dimensions"))
+
+
+def date_dim_build(spark: SparkSession, root: str) -> DataFrame:
+    """Extend the calendar to 2025-05-01 .. 2025-12-31."""
+    import datetime as dt
+
+    from starload.plans.dimensions import date_dim_build as build
+    return build(_t(spark, root).calendar, dt.date(2025, 5, 1), dt.date(2025, 12, 31))
+
+
+def fact_batch_write(spark: SparkSession, root: str) -> DataFrame:
+    """Write every batch of the loaded fact to an empty partitioned table, write them all again, read back."""
+    from starload.session import work_dir
+    from starload.sources.tables import read_fact, write_fact
+    fact = _t(spark, root).loaded_rentals
+    target = work_dir(spark, "fact_batch_write") + "/rentals_fact"
+    write_fact(fact, target)
+    write_fact(fact, target)
+    return read_fact(spark, target)
+
+
+def loaded_fact_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Report distinct fact rows with their copies and rewrite only the batches that held copies."""
+    from starload.session import work_dir
+    from starload.sources.tables import write_fact
+    fact = _t(spark, root).loaded_rentals
+    target = work_dir(spark, "loaded_fact_dedup") + "/rentals_fact"
+    write_fact(fact, target)
+    counted = quality.loaded_fact_dedup(fact).cache()
+    affected = counted.filter(F.col("copies") > 1).select("batch_date").distinct()
+    write_fact(counted.join(affected, "batch_date", "left_semi").drop("copies"), target)
+    return counted
+
+
+def daily_batch_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Read the first batch day's rentals and feed lines, picked by its explicit yyyymmdd date."""
+    import datetime as dt
+
+    from starload.sources.batch import scan_daily_batch
+    t = _t(spark, root)
+    first = t.rental_records.agg(F.min("batch_date")).first()[0] or dt.date.today()
+    return scan_daily_batch(t.rental_records, t.customer_feed, first.strftime("%Y%m%d"), dt.date.today())
+
+
+def data_quality_summary(spark: SparkSession, root: str) -> DataFrame:
+    """All data-quality figures in one table, stored in a dated audit folder and read back."""
+    import datetime as dt
+
+    from starload.plans.audit import data_quality_summary as summary
+    from starload.plans.audit import write_audit
+    from starload.session import work_dir
+    t = _t(spark, root)
+    path = write_audit(summary(t.rental_records, _dims(t), t.customer_feed, t.loaded_rentals),
+                       work_dir(spark, "audit"), dt.date.today())
+    return spark.read.parquet(path).select("check", "subject", "value")
+
+
+def rental_upsert_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert the first half of the batches, then all batches again, into a table keyed by rental id."""
+    from starload.plans.upserts import STATE, present, upsert_latest
+    from starload.session import work_dir
+    t = _t(spark, root)
+    raw = t.rental_records
+    days = sorted(r.batch_date for r in raw.select("batch_date").distinct().collect())
+    folder = work_dir(spark, "rental_upsert")
+    first = upsert_latest(spark.createDataFrame([], STATE), raw.filter(F.col("batch_date").isin(days[: len(days) // 2])))
+    first.write.mode("overwrite").parquet(f"{folder}/v1")
+    second = upsert_latest(spark.read.schema(STATE).parquet(f"{folder}/v1"), raw)
+    second.write.mode("overwrite").parquet(f"{folder}/v2")
+    return present(spark.read.schema(STATE).parquet(f"{folder}/v2"))
+
+
+def customer_segments(spark: SparkSession, root: str) -> DataFrame:
+    from starload.plans.insights import customer_segments as segments
+    t = _t(spark, root)
+    return segments(t.loaded_rentals, t.customer_versions, t.calendar)
+
+
+def daily_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    from starload.plans.insights import daily_demand_forecast as forecast
+    t = _t(spark, root)
+    return forecast(t.loaded_rentals, t.locations, t.calendar)

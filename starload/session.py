@@ -21,12 +21,23 @@ LOCAL_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
 def local_session(cores: int = 8, app_name: str = "starload") -> SparkSession:
-    """A local session with the settings the library expects (UTC, AQE, dynamic overwrite)."""
+    """A local session with the settings the library expects (UTC, AQE, dynamic overwrite).
+
+    The package's folder is put on the Python path of the worker processes, which run the
+    few vectorised UDFs and the stateful streaming function.
+    """
+    package_root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    paths = [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if package_root not in paths:
+        os.environ["PYTHONPATH"] = os.pathsep.join([package_root, *paths])
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app_name)
     for key, value in LOCAL_CONF.items():
         builder = builder.config(key, value)

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from starload.schemas import RENTAL_JSON
 
-# A day file's name carries its batch date as yyyymmdd.
-FILE_DATE_PATTERN = r"([0-9]{8})[^/]*$"
+# A day file's name carries its batch date as yyyymmdd right before the extension
+# (car_rental_20250701.json); otherwise the name of its folder ends with the date.
+FILE_DATE_PATTERN = r"(?<![0-9])([0-9]{8})(?:\.[A-Za-z0-9]+)?$"
+FOLDER_DATE_PATTERN = r"(?<![0-9])([0-9]{8})/[^/]+$"
 
 
 def scan_rentals_json(spark: SparkSession, path: str | list[str], with_batch_date: bool = True) -> DataFrame:
@@ -28,18 +30,10 @@ def scan_rentals_json(spark: SparkSession, path: str | list[str], with_batch_dat
               .option("mode", "PERMISSIVE"))
     df = reader.json(path)
     if with_batch_date:
-        df = df.withColumn(
-            "batch_date",
-            F.to_date(F.regexp_extract(F.input_file_name(), FILE_DATE_PATTERN, 1), "yyyyMMdd"))
+        path = F.input_file_name()
+        digits = F.coalesce(F.nullif(F.regexp_extract(path, FILE_DATE_PATTERN, 1), F.lit("")),
+                            F.nullif(F.regexp_extract(path, FOLDER_DATE_PATTERN, 1), F.lit("")))
+        df = df.withColumn("batch_date", F.to_date(digits, "yyyyMMdd"))
     return df
 
 
-def write_rentals_json_day(df: DataFrame, path: str) -> None:
-    """Write one day's rentals as a single pretty-printed JSON array file at ``path``.
-
-    Used to produce day files in the layout the scanner reads; the rows are gathered into
-    one array per day by a grouped aggregation, so each day becomes one file.
-    """
-    cols = [c for c in RENTAL_JSON.fieldNames()]
-    df.select(F.to_json(F.collect_list(F.struct(*cols)), {"pretty": "true"}).alias("value")) \
-        .coalesce(1).write.mode("overwrite").text(path)
