@@ -57,33 +57,46 @@ def _differs(a: str, b: str) -> Column:
     return ~F.col(a).eqNullSafe(F.col(b))
 
 
+def _compare_with_current(feed: DataFrame, dim: DataFrame) -> DataFrame:
+    """Feed rows (one per day and id) with ``_has`` (a current row exists) and per-attribute change flags."""
+    cur = scd2_current(dim).select("customer_id", F.lit(True).alias("_has"),
+                                   *[F.col(a).alias(f"_c_{a}") for a in ATTRS])
+    flags = [F.max(F.coalesce(F.col("_has") & _differs(a, f"_c_{a}"), F.lit(False))).alias(f"{a}_changed")
+             for a in ATTRS]
+    # Grouping by the attributes too keeps one row per (day, id): the feed is deduplicated.
+    return (feed.join(cur, "customer_id", "left")
+            .groupBy("batch_date", "customer_id", *ATTRS)
+            .agg(F.max(F.col("_has")).alias("_has"), *flags))
+
+
+def _label(has: Column, any_change: Column) -> Column:
+    return F.when(has.isNull(), F.lit(NEW)).when(any_change, F.lit(CHANGED)).otherwise(F.lit(UNCHANGED))
+
+
 def classify_against_current(feed: DataFrame, dim: DataFrame) -> DataFrame:
     """Label deduplicated feed rows new, changed or unchanged against the dimension's current rows.
 
     Output: ``batch_date, customer_id, change, name_changed, email_changed, phone_changed``.
     Every feed day is compared with the same current rows (no replay).
     """
-    cur = scd2_current(dim).select("customer_id", F.lit(True).alias("_has"),
-                                   *[F.col(a).alias(f"_c_{a}") for a in ATTRS])
-    joined = feed.join(cur, "customer_id", "left")
-    flags = [F.max(F.coalesce(F.col("_has") & _differs(a, f"_c_{a}"), F.lit(False))).alias(f"{a}_changed")
-             for a in ATTRS]
-    per = joined.groupBy("batch_date", "customer_id").agg(F.max(F.col("_has")).alias("_has"), *flags)
+    per = _compare_with_current(feed, dim)
     any_change = F.col("name_changed") | F.col("email_changed") | F.col("phone_changed")
-    change = (F.when(F.col("_has").isNull(), F.lit(NEW))
-              .when(any_change, F.lit(CHANGED)).otherwise(F.lit(UNCHANGED)))
-    return per.select("batch_date", "customer_id", change.alias("change"),
+    return per.select("batch_date", "customer_id", _label(F.col("_has"), any_change).alias("change"),
                       *[F.col(f"{a}_changed") for a in ATTRS])
 
 
 def _classify_replay(feed: DataFrame, dim: DataFrame) -> DataFrame:
-    """Label every (day, customer) of a multi-day feed as the day-by-day merge would."""
-    first_vs_dim = classify_against_current(feed, dim).select("batch_date", "customer_id",
-                                                              F.col("change").alias("_vs_dim"))
+    """Label every (day, customer) of a multi-day feed as the day-by-day merge would.
+
+    A customer's first feed day is compared with the dimension's current rows; every later
+    day with the previous feed day's value, which is the current value by then.
+    """
+    per = _compare_with_current(feed, dim)
+    vs_dim = _label(F.col("_has"), F.col("name_changed") | F.col("email_changed") | F.col("phone_changed"))
     w = Window.partitionBy("customer_id").orderBy("batch_date")
-    prev = [F.lag(a).over(w).alias(f"_p_{a}") for a in ATTRS]
-    ordered = feed.join(first_vs_dim, ["batch_date", "customer_id"]).select(
-        "*", F.lag("batch_date").over(w).alias("_prev_day"), *prev)
+    ordered = per.select("batch_date", "customer_id", *ATTRS, vs_dim.alias("_vs_dim"),
+                         F.lag("batch_date").over(w).alias("_prev_day"),
+                         *[F.lag(a).over(w).alias(f"_p_{a}") for a in ATTRS])
     differs_prev = _differs("name", "_p_name") | _differs("email", "_p_email") | _differs("phone", "_p_phone")
     change = (F.when(F.col("_prev_day").isNull(), F.col("_vs_dim"))
               .when(differs_prev, F.lit(CHANGED)).otherwise(F.lit(UNCHANGED)))

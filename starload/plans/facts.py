@@ -50,11 +50,17 @@ class Dimensions:
     # Alternatively, per-day snapshots (customer_id, customer_key, is_current, day): a rental
     # then takes the versions current after its own batch day's merge.
     customers_by_day: DataFrame | None = None
+    # Or a replay timeline (see starload.operators.scd2.scd2_replay_timeline): a rental then
+    # takes the versions current after its batch day's merge, found by an equi-join on
+    # customer_id with the version's validity as the join condition.
+    customer_timeline: DataFrame | None = None
 
     def current_customers(self) -> DataFrame:
         return scd2_current(self.customers)
 
     def customer_lookup(self):
+        if self.customer_timeline is not None:
+            return {}, None  # resolved separately, see _lookup_customer_in_timeline
         if self.customers_by_day is not None:
             return ({"customer_id": "customer_id", "batch_date": "day"},
                     self.customers_by_day.filter(F.col("is_current")))
@@ -113,11 +119,28 @@ def _lookups(dims: Dimensions):
 def resolve_keys(flat: DataFrame, dims: Dimensions) -> DataFrame:
     """Attach all six keys with left lookups; misses keep the row with a NULL key."""
     out = flat
-    for on, dim, key, name in _lookups(dims):
+    lookups = _lookups(dims)
+    if dims.customer_timeline is not None:
+        out = _lookup_customer_in_timeline(out, dims.customer_timeline)
+        lookups = lookups[1:]
+    for on, dim, key, name in lookups:
         out = lookup_key(out, dim, on, key, name)
     return out
 
 
+def _lookup_customer_in_timeline(df: DataFrame, timeline: DataFrame) -> DataFrame:
+    """customer_key of every version current right after the merge of the row's batch day."""
+    from starload.operators.scd2 import as_of_midnight
+    versions = timeline.filter(F.col("_from").isNotNull() | F.col("_orig_current")).select(
+        F.col("customer_id").alias("_cid"), "customer_key", F.col("_from").alias("_vfrom"),
+        F.col("_closed").alias("_vclosed"))
+    day = F.col("batch_date")
+    cond = ((F.col("customer_id") == F.col("_cid"))
+            & (F.col("_vfrom").isNull() | (F.col("_vfrom") <= day))
+            & (F.col("_vclosed").isNull() | (F.col("_vclosed") > as_of_midnight(day))))
+    return df.join(versions, cond, "left").drop("_cid", "_vfrom", "_vclosed")
+
+
 def add_match_counts(flat: DataFrame, dims: Dimensions) -> DataFrame:
     """For each key add ``<key>_n``: how many dimension rows match (0 for a miss), without multiplying rows."""
     out = flat

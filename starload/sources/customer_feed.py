@@ -31,37 +31,49 @@ def _field_value(raw: Column) -> Column:
     return F.when(value == "", F.lit(None).cast("string")).otherwise(value)
 
 
+def _raw_fields(line: Column) -> tuple[Column, list[Column]]:
+    """Whether the line has exactly four fields, and its four raw (still quoted) fields.
+
+    Lines without a quote character are split on commas; only quoted lines pay for the
+    regular expression.
+    """
+    quoted = line.contains('"')
+    plain = F.split(line, ",", -1)
+    four = F.when(quoted, line.rlike(FOUR_FIELDS)).otherwise(F.size(plain) == 4)
+    raw = [F.when(quoted, F.regexp_extract(line, FOUR_FIELDS, i + 1)).otherwise(F.get(plain, i)) for i in range(4)]
+    return four, raw
+
+
 def parse_customer_lines(lines: DataFrame) -> DataFrame:
     """Label every line and split the usable ones into four typed fields.
 
     Input columns: ``batch_date, line_no, line``. Output: ``batch_date, line_no, status,
     customer_id, name, email, phone``; the fields are NULL unless the status is ``ok``.
     """
+    return _parse(lines, keep_no_id=False)
+
+
+def parse_customer_lines_keep_no_id(lines: DataFrame) -> DataFrame:
+    """As :func:`parse_customer_lines` but also keeps the fields of ``no_id`` lines."""
+    return _parse(lines, keep_no_id=True)
+
+
+def _parse(lines: DataFrame, keep_no_id: bool) -> DataFrame:
     line = F.col("line")
-    matches = line.rlike(FOUR_FIELDS)
-    raw = [F.regexp_extract(line, FOUR_FIELDS, i + 1) for i in range(4)]
-    first = _field_value(raw[0])
+    four, raw = _raw_fields(line)
+    fields = lines.select("batch_date", "line_no", "line", four.alias("_four"),
+                          *[_field_value(r).alias(n) for r, n in zip(raw, FEED_FIELDS)])
     status = (
         F.when(line == HEADER_LINE, F.lit(STATUS_HEADER))
         .when(line == "", F.lit(STATUS_EMPTY))
-        .when(~matches, F.lit(STATUS_BAD_FIELDS))
-        .when(first.isNull(), F.lit(STATUS_NO_ID))
+        .when(~F.col("_four"), F.lit(STATUS_BAD_FIELDS))
+        .when(F.col("customer_id").isNull(), F.lit(STATUS_NO_ID))
         .otherwise(F.lit(STATUS_OK))
     )
-    parsed = lines.select("batch_date", "line_no", status.alias("status"),
-                          *[_field_value(r).alias(n) for r, n in zip(raw, FEED_FIELDS)])
-    ok = F.col("status") == STATUS_OK
-    return parsed.select("batch_date", "line_no", "status",
-                         *[F.when(ok, F.col(n)).alias(n) for n in FEED_FIELDS])
-
-
-def parse_customer_lines_keep_no_id(lines: DataFrame) -> DataFrame:
-    """As :func:`parse_customer_lines` but also keeps the fields of ``no_id`` lines."""
-    line = F.col("line")
-    raw = [F.regexp_extract(line, FOUR_FIELDS, i + 1) for i in range(4)]
-    labelled = parse_customer_lines(lines).select("batch_date", "line_no", "status")
-    fields = lines.select("batch_date", "line_no", *[_field_value(r).alias(n) for r, n in zip(raw, FEED_FIELDS)])
-    return labelled.join(fields, ["batch_date", "line_no"])
+    labelled = fields.withColumn("status", status)
+    keep = F.col("status").isin(STATUS_OK, STATUS_NO_ID) if keep_no_id else F.col("status") == STATUS_OK
+    return labelled.select("batch_date", "line_no", "status",
+                           *[F.when(keep, F.col(n)).alias(n) for n in FEED_FIELDS])
 
 
 def read_customer_lines(spark, path: str) -> DataFrame:

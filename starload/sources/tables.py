@@ -54,7 +54,8 @@ def write_fact(df: DataFrame, target: str, replace_batch: bool = True) -> None:
     A write with no rows leaves existing partitions in place.
     """
     mode = "overwrite" if replace_batch else "append"
-    (df.select(*FACT_COLUMNS)
+    # Rebalance on the partition column so each batch day is written as few, advisory-sized files.
+    (df.select(*FACT_COLUMNS).hint("rebalance", "batch_date")
        .write.mode(mode)
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy("batch_date")
