@@ -5,12 +5,17 @@ pandas UDFs. Callers apply them to distinct names only, never per rental row.
 """
 
 import re
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# These functions run in Python workers; ship them by value so workers need not import the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _APOSTROPHES = "'’‘ʼ"
 _SPACES = re.compile(r" +")
 
