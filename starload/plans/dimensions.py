@@ -108,3 +108,16 @@ def star_schema_create(spark: SparkSession, database: str, location: str, locati
                         T.StructField("column_name", T.StringType()), T.StructField("data_type", T.StringType()),
                         T.StructField("row_count", T.LongType())])
     return spark.createDataFrame(rows, out)
+
+
+DATE_DIM_BUILD_SQL = """
+WITH days AS (SELECT CAST(d AS DATE) AS date
+              FROM generate_series(TIMESTAMP '2025-05-01', TIMESTAMP '2025-12-31', INTERVAL 1 DAY) t(d)),
+added AS (SELECT CAST(strftime(date, '%Y%m%d') AS INTEGER) AS date_key, date, CAST(year(date) AS INTEGER) AS year,
+                 CAST(month(date) AS INTEGER) AS month, CAST(day(date) AS INTEGER) AS day,
+                 CAST(quarter(date) AS INTEGER) AS quarter FROM days)
+SELECT date_key, date, year, month, day, quarter FROM calendar
+UNION ALL
+SELECT * FROM added
+WHERE date NOT IN (SELECT date FROM calendar) AND date_key NOT IN (SELECT date_key FROM calendar)
+"""

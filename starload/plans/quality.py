@@ -298,3 +298,6 @@ def loaded_fact_dedup(fact: DataFrame) -> DataFrame:
 LOADED_FACT_DEDUP_SQL = """
 SELECT *, COUNT(*) AS copies FROM loaded_rentals GROUP BY ALL
 """
+
+
+FACT_PREVIEW_SQL = "SELECT * FROM loaded_rentals ORDER BY rental_id, batch_date LIMIT 5"

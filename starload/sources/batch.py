@@ -42,3 +42,15 @@ def scan_daily_batch(rentals: DataFrame, feed_lines: DataFrame, date: str, run_d
         F.lit(None).cast("long").alias("quantity"), "batch_date",
         F.lit(None).cast("timestamp_ntz").alias("received_at"), "line_no", "line")
     return r.unionByName(c)
+
+
+# The first batch day's rentals and feed lines.
+DAILY_BATCH_SCAN_SQL = """
+WITH d AS (SELECT MIN(batch_date) AS day FROM rental_records)
+SELECT 'rental' AS kind, rental_id, customer_id, amount, quantity, batch_date, received_at,
+       CAST(NULL AS INTEGER) AS line_no, CAST(NULL AS VARCHAR) AS line
+FROM rental_records WHERE batch_date = (SELECT day FROM d)
+UNION ALL
+SELECT 'customer', NULL, NULL, NULL, NULL, batch_date, NULL, line_no, line
+FROM customer_feed WHERE batch_date = (SELECT day FROM d)
+"""

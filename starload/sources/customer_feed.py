@@ -96,3 +96,31 @@ def scan_customer_csv(spark, path: str, batch_date: str | None = None) -> DataFr
            else F.to_date(F.regexp_extract("_file", r"([0-9]{8})[^/]*$", 1), "yyyyMMdd"))
     return numbered.select(day.alias("batch_date"), F.row_number().over(w).cast("int").alias("line_no"),
                            F.col("value").alias("line"))
+
+
+# DuckDB statements stating the parse over the raw ``customer_feed`` table -------------------
+
+def _unquote_sql(f: str) -> str:
+    return f"""NULLIF(CASE WHEN {f} LIKE '"%' THEN replace(substr({f}, 2, length({f}) - 2), '""', '"') ELSE {f} END, '')"""
+
+
+# Every line with its status and its four fields (kept for every status, NULL when empty).
+FEED_FIELDS_SQL = f"""
+SELECT batch_date, line_no, status, customer_id, name, email, phone FROM (
+  SELECT batch_date, line_no,
+    CASE WHEN line = '{HEADER_LINE}' THEN 'header' WHEN line = '' THEN 'empty'
+         WHEN NOT regexp_full_match(line, '{FOUR_FIELDS}') THEN 'bad_field_count'
+         WHEN {_unquote_sql(f"regexp_extract(line, '{FOUR_FIELDS}', 1)")} IS NULL THEN 'no_id' ELSE 'ok' END AS status,
+    {_unquote_sql(f"regexp_extract(line, '{FOUR_FIELDS}', 1)")} AS customer_id,
+    {_unquote_sql(f"regexp_extract(line, '{FOUR_FIELDS}', 2)")} AS name,
+    {_unquote_sql(f"regexp_extract(line, '{FOUR_FIELDS}', 3)")} AS email,
+    {_unquote_sql(f"regexp_extract(line, '{FOUR_FIELDS}', 4)")} AS phone
+  FROM customer_feed)
+"""
+
+CUSTOMER_FEED_PARSE_SQL = f"""
+SELECT batch_date, line_no, status,
+  CASE WHEN status = 'ok' THEN customer_id END AS customer_id, CASE WHEN status = 'ok' THEN name END AS name,
+  CASE WHEN status = 'ok' THEN email END AS email, CASE WHEN status = 'ok' THEN phone END AS phone
+FROM ({FEED_FIELDS_SQL})
+"""

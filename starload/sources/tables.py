@@ -74,3 +74,7 @@ def fact_batches(df: DataFrame) -> DataFrame:
 def as_timestamp_ntz_midnight(day_col: str = "batch_date"):
     """Midnight starting the given date, as a timestamp without time zone."""
     return F.col(day_col).cast("timestamp_ntz")
+
+
+# Writing every batch of the loaded fact twice leaves exactly the loaded fact.
+FACT_BATCH_WRITE_SQL = "SELECT * FROM loaded_rentals"
