@@ -267,9 +267,16 @@ def fact_preview(spark: SparkSession, root: str) -> DataFrame:
 # Customer feed and type 2 dimension ---------------------------------------------------------
 
 def customer_feed_parse(spark: SparkSession, root: str) -> DataFrame:
-    """Parse every feed line; rejected lines are kept with their status as a quarantine."""
-    from starload.sources.customer_feed import parse_customer_lines
-    return parse_customer_lines(_t(spark, root).customer_feed)
+    """Parse every feed line; rejected lines also go, with their status, to a quarantine folder."""
+    from starload.session import work_dir
+    from starload.sources.customer_feed import STATUS_OK, parse_customer_lines
+    t = _t(spark, root)
+    target = work_dir(spark, "feed_quarantine")
+    parsed = parse_customer_lines(t.customer_feed)
+    (parsed.filter(F.col("status") != STATUS_OK).join(t.customer_feed, ["batch_date", "line_no"])
+     .select("batch_date", "line_no", "status", "line")
+     .write.mode("overwrite").partitionBy("batch_date").parquet(f"{target}/rejected_lines"))
+    return parsed
 
 
 def customer_feed_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -428,17 +435,21 @@ def data_quality_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def rental_upsert_latest(spark: SparkSession, root: str) -> DataFrame:
     """Upsert the first half of the batches, then all batches again, into a table keyed by rental id."""
-    from starload.plans.upserts import STATE, present, upsert_latest
+    from starload.plans.upserts import ARRIVALS, STATE, merge_arrivals, present, upsert_latest
     from starload.session import work_dir
     t = _t(spark, root)
     raw = t.rental_records
     days = sorted(r.batch_date for r in raw.select("batch_date").distinct().collect())
     folder = work_dir(spark, "rental_upsert")
-    first = upsert_latest(spark.createDataFrame([], STATE), raw.filter(F.col("batch_date").isin(days[: len(days) // 2])))
-    first.write.mode("overwrite").parquet(f"{folder}/v1")
-    second = upsert_latest(spark.read.schema(STATE).parquet(f"{folder}/v1"), raw)
-    second.write.mode("overwrite").parquet(f"{folder}/v2")
-    return present(spark.read.schema(STATE).parquet(f"{folder}/v2"))
+    first = raw.filter(F.col("batch_date").isin(days[: len(days) // 2]))
+    upsert_latest(spark.createDataFrame([], STATE), first).write.mode("overwrite").parquet(f"{folder}/v1/table")
+    merge_arrivals(spark.createDataFrame([], ARRIVALS), first).write.mode("overwrite").parquet(f"{folder}/v1/arrivals")
+    table = upsert_latest(spark.read.schema(STATE).parquet(f"{folder}/v1/table"), raw)
+    arrivals = merge_arrivals(spark.read.schema(ARRIVALS).parquet(f"{folder}/v1/arrivals"), raw)
+    table.write.mode("overwrite").parquet(f"{folder}/v2/table")
+    arrivals.write.mode("overwrite").parquet(f"{folder}/v2/arrivals")
+    return present(spark.read.schema(STATE).parquet(f"{folder}/v2/table"),
+                   spark.read.schema(ARRIVALS).parquet(f"{folder}/v2/arrivals"))
 
 
 def customer_segments(spark: SparkSession, root: str) -> DataFrame:

@@ -166,11 +166,51 @@ def rental_key_resolution(raw: DataFrame, dims: Dimensions) -> DataFrame:
         "batch_date", *KEY_NAMES)
 
 
+def lookup_customer_key(df: DataFrame, customers: DataFrame) -> DataFrame:
+    """customer_key of the customer's current version(s), matched on customer_id."""
+    return lookup_key(df, scd2_current(customers), ["customer_id"], "customer_key")
+
+
+def lookup_car_key(df: DataFrame, cars: DataFrame) -> DataFrame:
+    """car_key matched on make, model and year together."""
+    return lookup_key(df, cars, ["make", "model", "year"], "car_key")
+
+
+def lookup_pickup_location_key(df: DataFrame, locations: DataFrame) -> DataFrame:
+    return lookup_key(df, locations, {"pickup_location": "location_name"}, "location_key", "pickup_location_key")
+
+
+def lookup_dropoff_location_key(df: DataFrame, locations: DataFrame) -> DataFrame:
+    return lookup_key(df, locations, {"dropoff_location": "location_name"}, "location_key", "dropoff_location_key")
+
+
+def lookup_start_date_key(df: DataFrame, calendar: DataFrame) -> DataFrame:
+    return lookup_key(df, calendar, {"start_date": "date"}, "date_key", "start_date_key")
+
+
+def lookup_end_date_key(df: DataFrame, calendar: DataFrame) -> DataFrame:
+    return lookup_key(df, calendar, {"end_date": "date"}, "date_key", "end_date_key")
+
+
+def drop_unresolved(df: DataFrame, keys: list[str] = KEY_NAMES) -> DataFrame:
+    """Keep rows where every lookup found a key."""
+    return df.dropna(subset=list(keys))
+
+
+def project_fact(df: DataFrame) -> DataFrame:
+    """The stored fact columns in table order, typed as the fact table declares them."""
+    from starload.schemas import RENTALS_FACT_STORED
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in RENTALS_FACT_STORED.fields])
+
+
 def build_rentals_fact(raw: DataFrame, dims: Dimensions) -> DataFrame:
-    """Validate, derive measures, resolve the six keys and drop rows with any unresolved key."""
+    """Validate, derive measures, resolve the six keys and drop rows with any unresolved key.
+
+    The keys are attached with left lookups first and misses dropped afterwards, so the same
+    plan can count misses (see :func:`unresolved_key_counts`) before they are dropped.
+    """
     flat = add_measures(flatten_rentals(drop_incomplete(raw)))
-    resolved = resolve_keys(flat, dims).dropna(subset=KEY_NAMES)
-    return resolved.select(*FACT_COLUMNS)
+    return project_fact(drop_unresolved(resolve_keys(flat, dims)))
 
 
 def rental_rejects(raw: DataFrame, dims: Dimensions) -> DataFrame:

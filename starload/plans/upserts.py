@@ -1,10 +1,12 @@
 """Latest-arrival upsert of raw rentals into a table keyed by rental id.
 
 The table keeps, per rental id, the winning row (latest ``received_at``, then latest batch
-day, then the largest remaining values so ties resolve the same way every time), the earliest
-batch day and the set of arrival instants seen. Merging a batch is a grouped aggregation over
-the stored rows and the batch's rows: max, min and set union are order-free and idempotent,
-so the result does not depend on batch order and re-applying a batch changes nothing.
+day, then the largest remaining values so ties resolve the same way every time) and the
+earliest batch day. A sibling table keeps the distinct (rental id, arrival instant) pairs, from
+which the number of versions is counted. Merging a batch is a grouped aggregation (max, min)
+and a distinct union: both are order-free and idempotent, so the result does not depend on
+batch order and re-applying a batch changes nothing. Every step combines partially before its
+shuffle, so an id sent very many times is never gathered in one place.
 """
 
 from __future__ import annotations
@@ -23,8 +25,9 @@ STATE = T.StructType([
     T.StructField("dropoff_location", T.StringType()), T.StructField("amount", T.DoubleType()),
     T.StructField("quantity", T.LongType()), T.StructField("batch_date", T.DateType()),
     T.StructField("received_at", T.TimestampNTZType()), T.StructField("first_batch_date", T.DateType()),
-    T.StructField("seen", T.ArrayType(T.TimestampNTZType())),
 ])
+ARRIVALS = T.StructType([T.StructField("rental_id", T.StringType()),
+                         T.StructField("received_at", T.TimestampNTZType())])
 
 
 def flatten_raw(raw: DataFrame) -> DataFrame:
@@ -41,8 +44,7 @@ def flatten_raw(raw: DataFrame) -> DataFrame:
 def as_state(raw: DataFrame) -> DataFrame:
     """Batch rows (rows with NULL or empty rental id left out) in the table's layout."""
     flat = flatten_raw(raw).filter(F.col("rental_id").isNotNull() & (F.col("rental_id") != ""))
-    return flat.select(*FLAT_COLUMNS, F.col("batch_date").alias("first_batch_date"),
-                       F.array(F.col("received_at")).alias("seen"))
+    return flat.select(*FLAT_COLUMNS, F.col("batch_date").alias("first_batch_date"))
 
 
 def upsert_latest(table: DataFrame, batch_rows: DataFrame) -> DataFrame:
@@ -50,16 +52,22 @@ def upsert_latest(table: DataFrame, batch_rows: DataFrame) -> DataFrame:
     both = table.select(*STATE.fieldNames()).unionByName(as_state(batch_rows))
     rest = [c for c in FLAT_COLUMNS if c not in ("rental_id", "received_at", "batch_date")]
     order = F.struct("received_at", "batch_date", *rest)
-    merged = both.groupBy("rental_id").agg(
-        F.max(order).alias("w"), F.min("first_batch_date").alias("first_batch_date"),
-        F.array_distinct(F.flatten(F.collect_list("seen"))).alias("seen"))
+    merged = both.groupBy("rental_id").agg(F.max(order).alias("w"), F.min("first_batch_date").alias("first_batch_date"))
     return merged.select("rental_id", *[F.col(f"w.{c}").alias(c) for c in FLAT_COLUMNS if c != "rental_id"],
-                         "first_batch_date", F.array_sort("seen").alias("seen")).select(*STATE.fieldNames())
+                         "first_batch_date").select(*STATE.fieldNames())
 
 
-def present(table: DataFrame) -> DataFrame:
+def merge_arrivals(arrivals: DataFrame, batch_rows: DataFrame) -> DataFrame:
+    """Distinct (rental id, arrival instant) pairs seen so far, including the batch's."""
+    new = as_state(batch_rows).select("rental_id", "received_at")
+    return arrivals.select("rental_id", "received_at").unionByName(new).distinct()
+
+
+def present(table: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The table as reported: one row per rental id with ``versions`` = distinct arrival instants."""
-    return table.select(*FLAT_COLUMNS, "first_batch_date", F.size("seen").cast("long").alias("versions"))
+    versions = arrivals.groupBy("rental_id").agg(F.count(F.lit(1)).alias("versions"))
+    return table.join(versions, "rental_id", "left").select(
+        *FLAT_COLUMNS, "first_batch_date", F.coalesce(F.col("versions"), F.lit(0)).cast("long").alias("versions"))
 
 
 RENTAL_UPSERT_LATEST_SQL = """

@@ -65,14 +65,17 @@ def test_upsert_matches_sql_and_is_idempotent(spark):
     assert_same([tuple(r) for r in got.collect()], expected)
     raw = spark.read.parquet(f"{root}/rental_records.parquet")
     days = sorted(r.batch_date for r in raw.select("batch_date").distinct().collect())
-    table = upserts.upsert_latest(spark.createDataFrame([], upserts.STATE), raw)
-    again = upserts.upsert_latest(table, raw.filter(F.col("batch_date") == F.lit(days[3])))
-    backwards = spark.createDataFrame([], upserts.STATE)
+    empty_t, empty_a = spark.createDataFrame([], upserts.STATE), spark.createDataFrame([], upserts.ARRIVALS)
+    table, arrivals = upserts.upsert_latest(empty_t, raw), upserts.merge_arrivals(empty_a, raw)
+    one = raw.filter(F.col("batch_date") == F.lit(days[3]))
+    again = upserts.upsert_latest(table, one), upserts.merge_arrivals(arrivals, one)
+    backwards = empty_t, empty_a
     for d in reversed(days[::30]):
-        backwards = upserts.upsert_latest(backwards, raw.filter(F.col("batch_date") <= F.lit(d)))
-    key = sorted(map(tuple, upserts.present(table).collect()), key=repr)
-    assert sorted(map(tuple, upserts.present(again).collect()), key=repr) == key
-    assert sorted(map(tuple, upserts.present(backwards).collect()), key=repr) == key
+        part = raw.filter(F.col("batch_date") >= F.lit(d))
+        backwards = upserts.upsert_latest(backwards[0], part), upserts.merge_arrivals(backwards[1], part)
+    key = sorted(map(tuple, upserts.present(table, arrivals).collect()), key=repr)
+    assert sorted(map(tuple, upserts.present(*again).collect()), key=repr) == key
+    assert sorted(map(tuple, upserts.present(*backwards).collect()), key=repr) == key
 
 
 def test_customer_current_dedup_matches_sql(spark):
