@@ -182,8 +182,9 @@ def amount_corrections(raw: DataFrame) -> DataFrame:
     """
     rows = raw.filter(_has_id() & F.col("amount").isNotNull())
     per = rows.groupBy("rental_id").agg(
-        F.min_by(F.struct("amount", "batch_date"), F.struct("received_at", (-F.col("amount")).alias("a"))).alias("f"),
-        F.max_by(F.struct("amount", "batch_date"), F.struct("received_at", "amount")).alias("l"))
+        F.min_by(F.struct("amount", "batch_date"),
+                 F.struct("received_at", (-F.col("amount")).alias("a"), "batch_date")).alias("f"),
+        F.max_by(F.struct("amount", "batch_date"), F.struct("received_at", "amount", "batch_date")).alias("l"))
     return (per.filter(F.col("f.amount") != F.col("l.amount"))
             .select("rental_id", F.col("f.amount").alias("first_amount"), F.col("l.amount").alias("latest_amount"),
                     (F.col("l.amount") - F.col("f.amount")).alias("delta"),
@@ -286,7 +287,8 @@ WHERE NOT EXISTS (SELECT 1 FROM {d} x WHERE x.{dk} = f.{k}) GROUP BY f.{k}"""
 
 def fact_preview(fact: DataFrame, n: int = 5) -> DataFrame:
     """The first n fact rows by rental_id (binary order), then batch_date: a repeatable preview."""
-    return fact.orderBy(F.col("rental_id").asc_nulls_first(), "batch_date").limit(n)
+    rest = [c for c in fact.columns if c not in ("rental_id", "batch_date")]
+    return fact.orderBy(F.col("rental_id").asc_nulls_first(), "batch_date", *rest).limit(n)
 
 
 def loaded_fact_dedup(fact: DataFrame) -> DataFrame:
