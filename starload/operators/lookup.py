@@ -25,9 +25,3 @@ def lookup_key(df: DataFrame, dim: DataFrame, on: Sequence[str] | dict[str, str]
     out_name = as_name or key
     right = dim.select(*[F.col(d).alias(c) for c, d in mapping.items()], F.col(key).alias(out_name))
     return df.join(right, list(mapping), how)
-
-
-def has_match(df: DataFrame, dim: DataFrame, on: dict[str, str], flag: str) -> DataFrame:
-    """Add a boolean ``flag`` telling whether any dimension row matches, without multiplying rows."""
-    right = dim.select(*[F.col(d).alias(c) for c, d in on.items()]).distinct().withColumn(flag, F.lit(True))
-    return df.join(right, list(on), "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))

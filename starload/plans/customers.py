@@ -104,7 +104,12 @@ FROM f GROUP BY customer_id
 
 
 def scd2_integrity_audit(customers: DataFrame) -> DataFrame:
-    """Customers whose history breaks type 2 rules, one row per customer and problem."""
+    """Customers whose history breaks type 2 rules, one row per customer and problem.
+
+    ``rows`` counts the rows involved: the current rows (many_current), all of the customer's
+    rows (no_current), the inconsistent rows (open_closed), or the adjacent pairs affected
+    (overlap, gap).
+    """
     w = Window.partitionBy("customer_id").orderBy("effective_date", "customer_key")
     nxt = F.lead("effective_date").over(w)
     has_next = F.lead("customer_key").over(w).isNotNull()
@@ -116,13 +121,14 @@ def scd2_integrity_audit(customers: DataFrame) -> DataFrame:
         (has_next & F.col("end_date").isNotNull() & (F.col("end_date") > nxt)).alias("_overlap"),
         (has_next & F.col("end_date").isNotNull() & (F.col("end_date") < nxt)).alias("_gap"))
     per = rows.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("versions"),
         F.count_if("_cur").alias("current"),
         F.count_if("_open_closed").alias("open_closed"),
         F.count_if("_overlap").alias("overlap"),
         F.count_if("_gap").alias("gap"))
     problems = F.array(
         F.when(F.col("current") > 1, F.struct(F.lit("many_current").alias("problem"), F.col("current").alias("rows"))),
-        F.when(F.col("current") == 0, F.struct(F.lit("no_current").alias("problem"), F.lit(0).cast("long").alias("rows"))),
+        F.when(F.col("current") == 0, F.struct(F.lit("no_current").alias("problem"), F.col("versions").alias("rows"))),
         F.when(F.col("open_closed") > 0, F.struct(F.lit("open_closed").alias("problem"), F.col("open_closed").alias("rows"))),
         F.when(F.col("overlap") > 0, F.struct(F.lit("overlap").alias("problem"), F.col("overlap").alias("rows"))),
         F.when(F.col("gap") > 0, F.struct(F.lit("gap").alias("problem"), F.col("gap").alias("rows"))))
@@ -139,11 +145,11 @@ WITH r AS (
   FROM customer_versions
   WINDOW w AS (PARTITION BY customer_id ORDER BY effective_date, customer_key)),
 per AS (
-  SELECT customer_id, COUNT(*) FILTER (WHERE cur) AS c, COUNT(*) FILTER (WHERE oc) AS oc,
+  SELECT customer_id, COUNT(*) AS n, COUNT(*) FILTER (WHERE cur) AS c, COUNT(*) FILTER (WHERE oc) AS oc,
          COUNT(*) FILTER (WHERE ov) AS ov, COUNT(*) FILTER (WHERE gp) AS gp
   FROM r GROUP BY customer_id)
 SELECT customer_id, 'many_current' AS problem, c AS rows FROM per WHERE c > 1
-UNION ALL SELECT customer_id, 'no_current', 0 FROM per WHERE c = 0
+UNION ALL SELECT customer_id, 'no_current', n FROM per WHERE c = 0
 UNION ALL SELECT customer_id, 'open_closed', oc FROM per WHERE oc > 0
 UNION ALL SELECT customer_id, 'overlap', ov FROM per WHERE ov > 0
 UNION ALL SELECT customer_id, 'gap', gp FROM per WHERE gp > 0

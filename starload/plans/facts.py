@@ -22,7 +22,6 @@ from starload.functions import (
 )
 from starload.operators.lookup import lookup_key
 from starload.operators.scd2 import scd2_current
-from starload.schemas import FACT_COLUMNS
 
 # The eleven mandatory leaves of a raw rental; a NULL parent struct fails them too.
 MANDATORY_FIELDS = [

@@ -8,7 +8,6 @@ written rows (dynamic partition overwrite), so loading a batch twice leaves one
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starload.schemas import FACT_COLUMNS, RENTALS_FACT_STORED
 
@@ -67,13 +66,6 @@ def read_fact(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(RENTALS_FACT_STORED).parquet(target).select(*FACT_COLUMNS)
 
 
-def fact_batches(df: DataFrame) -> DataFrame:
-    return df.select("batch_date").distinct().orderBy("batch_date")
-
-
-def as_timestamp_ntz_midnight(day_col: str = "batch_date"):
-    """Midnight starting the given date, as a timestamp without time zone."""
-    return F.col(day_col).cast("timestamp_ntz")
 
 
 # Writing every batch of the loaded fact twice leaves exactly the loaded fact.
