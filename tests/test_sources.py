@@ -60,3 +60,22 @@ def test_raw_csv_feed_files(spark):
 
 def test_scan_table_reads_parquet(spark):
     assert scan_table(spark, data_root("sf0.001"), "locations").count() == 37
+
+
+def test_empty_and_truncated_day_files(spark):
+    from starload.plans.facts import Dimensions, build_rentals_fact, load_row_counts
+    folder = _local(work_dir(spark, "json_odd"))
+    with open(os.path.join(folder, "car_rental_20250701.json"), "w") as f:
+        f.write("[]\n")
+    # Made-up truncated file: the array is cut off in the middle of an element.
+    with open(os.path.join(folder, "car_rental_20250702.json"), "w") as f:
+        f.write(DAY_FILE[:200])
+    raw = scan_rentals_json(spark, os.path.join(folder, "*.json"))
+    rows = raw.collect()
+    assert all(r.rental_id is None for r in rows)
+    root = data_root("sf0.001")
+    dims = Dimensions(locations=scan_table(spark, root, "locations"), cars=scan_table(spark, root, "cars"),
+                      calendar=scan_table(spark, root, "calendar"), customers=scan_table(spark, root, "customer_versions"))
+    assert build_rentals_fact(raw, dims).count() == 0
+    counts = load_row_counts(raw, dims).collect()
+    assert sum(r.rows_read for r in counts) == len(rows) and sum(r.rows_loaded for r in counts) == 0
