@@ -49,11 +49,12 @@ def _labelled(df: DataFrame, check: str, subjects: list[str]) -> DataFrame:
 def data_quality_summary(raw: DataFrame, dims: facts.Dimensions, feed_lines: DataFrame,
                          fact: DataFrame) -> DataFrame:
     """Load losses, key misses, rule breaks, feed line statuses, constraint and foreign-key violations."""
-    load = facts.load_row_counts(raw, dims)
+    per_batch = facts.batch_quality(raw, dims).cache()
+    load = facts.load_row_counts_from(per_batch)
     load_cols = ["rows_read", "rows_complete", "dropped_incomplete", "rows_resolved", "dropped_unresolved",
                  "rows_loaded"]
-    missing = facts.unresolved_key_counts(raw, dims)
-    rules = facts.business_rule_check(raw)
+    missing = facts.unresolved_key_counts_from(per_batch)
+    rules = facts.business_rule_check_from(per_batch)
     feed = (parse_customer_lines(feed_lines).groupBy(F.col("status").alias("subject"))
             .agg(F.count(F.lit(1)).alias("value")))
     constraints = (quality.key_constraint_check(dims.locations, dims.cars, dims.calendar, dims.customers, fact)
@@ -65,7 +66,7 @@ def data_quality_summary(raw: DataFrame, dims: facts.Dimensions, feed_lines: Dat
            .agg(F.sum("rows").alias("value")))
     return (_totals(load, "load", load_cols)
             .unionByName(_totals(missing, "missing_key", facts.MISSING_REASONS))
-            .unionByName(_totals(rules, "rule", [c for c in rules.columns if c != "batch_date"]))
+            .unionByName(_totals(rules, "rule", facts.RULE_COLUMNS))
             .unionByName(_labelled(feed, "feed_line", FEED_STATUSES))
             .unionByName(_labelled(constraints, "constraint",
                                    [f"{t}.{c}.{r}" for t, c in CONSTRAINT_SUBJECTS for r in ("duplicate", "null")]))

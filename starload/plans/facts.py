@@ -236,32 +236,44 @@ def is_complete_flat() -> Column:
     return cond
 
 
-def unresolved_key_counts(raw: DataFrame, dims: Dimensions) -> DataFrame:
-    """Per batch: complete rows whose lookup misses, one count per key; a row can count under several."""
-    counted = add_match_counts(flatten_rentals(drop_incomplete(raw)), dims)
-    aggs = [F.count_if(F.col(f"{k}_n") == 0).alias(r) for k, r in zip(KEY_NAMES, MISSING_REASONS)]
-    return counted.groupBy("batch_date").agg(*aggs)
-
-
-def load_row_counts(raw: DataFrame, dims: Dimensions) -> DataFrame:
-    """Per batch: rows read, complete, resolved and loaded, and the rows dropped at each filter.
+def batch_quality(raw: DataFrame, dims: Dimensions) -> DataFrame:
+    """Every per-batch load, key-miss and business-rule count in one pass over the raw rentals.
 
+    :func:`load_row_counts`, :func:`unresolved_key_counts` and :func:`business_rule_check`
+    select from this, so asking for all of them costs one scan and one aggregation.
     ``rows_loaded`` is the product of the six match counts summed over resolved rows, which
     equals the number of fact rows the multiplying joins produce, without producing them.
     """
     flat = flatten_rentals(raw).withColumn("_complete", is_complete_flat())
     counted = add_match_counts(flat, dims)
+    complete = F.col("_complete")
     product = F.lit(1).cast("long")
     for k in KEY_NAMES:
         product = product * F.col(f"{k}_n")
-    resolved = F.col("_complete") & (product > 0)
-    per = counted.groupBy("batch_date").agg(
+    resolved = complete & (product > 0)
+    days = F.datediff(F.col("end_date"), F.col("start_date"))
+    return counted.groupBy("batch_date").agg(
         F.count(F.lit(1)).alias("rows_read"),
-        F.count_if(F.col("_complete")).alias("rows_complete"),
+        F.count_if(complete).alias("rows_complete"),
         F.count_if(resolved).alias("rows_resolved"),
-        F.sum(F.when(resolved, product).otherwise(F.lit(0))).cast("long").alias("rows_loaded"),
+        F.coalesce(F.sum(F.when(resolved, product)), F.lit(0)).cast("long").alias("rows_loaded"),
+        *[F.count_if(complete & (F.col(f"{k}_n") == 0)).alias(r) for k, r in zip(KEY_NAMES, MISSING_REASONS)],
+        F.count_if(complete & F.col("start_date").isNull()).alias("bad_start_date"),
+        F.count_if(complete & F.col("end_date").isNull()).alias("bad_end_date"),
+        F.count_if(complete & (days < 0)).alias("negative_duration"),
+        F.count_if(complete & (days == 0)).alias("zero_duration"),
+        F.count_if(complete & (F.col("amount") <= 0)).alias("nonpositive_amount"),
+        F.count_if(complete & (F.col("quantity") <= 0)).alias("nonpositive_quantity"),
+        F.count_if(complete & (F.col("rental_id") == "")).alias("empty_rental_id"),
     )
-    return per.select(
+
+
+RULE_COLUMNS = ["bad_start_date", "bad_end_date", "negative_duration", "zero_duration", "nonpositive_amount",
+                "nonpositive_quantity", "empty_rental_id"]
+
+
+def load_row_counts_from(quality: DataFrame) -> DataFrame:
+    return quality.select(
         "batch_date", "rows_read", "rows_complete",
         (F.col("rows_read") - F.col("rows_complete")).alias("dropped_incomplete"),
         "rows_resolved",
@@ -269,8 +281,29 @@ def load_row_counts(raw: DataFrame, dims: Dimensions) -> DataFrame:
         "rows_loaded")
 
 
+def unresolved_key_counts_from(quality: DataFrame) -> DataFrame:
+    return quality.filter(F.col("rows_complete") > 0).select("batch_date", *MISSING_REASONS)
+
+
+def business_rule_check_from(quality: DataFrame) -> DataFrame:
+    return quality.filter(F.col("rows_complete") > 0).select("batch_date", *RULE_COLUMNS)
+
+
+def unresolved_key_counts(raw: DataFrame, dims: Dimensions) -> DataFrame:
+    """Per batch: complete rows whose lookup misses, one count per key; a row can count under several."""
+    return unresolved_key_counts_from(batch_quality(raw, dims))
+
+
+def load_row_counts(raw: DataFrame, dims: Dimensions) -> DataFrame:
+    """Per batch: rows read, complete, resolved and loaded, and the rows dropped at each filter."""
+    return load_row_counts_from(batch_quality(raw, dims))
+
+
 def business_rule_check(raw: DataFrame) -> DataFrame:
-    """Per batch, complete rows breaking business rules that still load; a row may count under several."""
+    """Per batch, complete rows breaking business rules that still load; a row may count under several.
+
+    Needs no dimension, so it aggregates the raw rows directly.
+    """
     flat = flatten_rentals(drop_incomplete(raw))
     days = F.datediff(F.col("end_date"), F.col("start_date"))
     return flat.groupBy("batch_date").agg(
