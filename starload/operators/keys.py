@@ -51,6 +51,6 @@ def assign_surrogate_keys(df: DataFrame, order_by: Sequence[Column | str], key_c
 
 
 def max_key(df: DataFrame, key_col: str) -> int:
-    """Largest existing key, 0 for an empty table. Returns one scalar to the driver."""
+    """Largest existing key, 0 for an empty table. Returns one scalar to the Spark driver."""
     value = df.agg(F.max(key_col)).first()[0]
     return int(value) if value is not None else 0
