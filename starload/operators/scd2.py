@@ -185,40 +185,6 @@ def scd2_merge_day(dim: DataFrame, feed_day: DataFrame) -> DataFrame:
     return scd2_replay(dim, feed_day)
 
 
-def scd2_literal_day(dim: DataFrame, feed_rows: DataFrame, as_of: Column) -> DataFrame:
-    """The original job's merge, flaws included.
-
-    A current row is closed when some feed row with its id differs by plain comparison
-    (a comparison with NULL never counts as a difference). Then every feed row, repeats and
-    unchanged customers included, is inserted as a new current version; keys follow
-    (customer_id NULL first, line_no). ``feed_rows``: ``customer_id, line_no, name, email, phone``.
-
-    Instead of comparing each current row with each feed row, the feed is reduced to the
-    smallest and largest non-NULL value per attribute and id: some feed value differs from a
-    non-NULL current value exactly when the smallest or largest differs from it.
-    """
-    start = max_key(dim, "customer_key")
-    spans = feed_rows.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
-        *[F.min(a).alias(f"_lo_{a}") for a in ATTRS], *[F.max(a).alias(f"_hi_{a}") for a in ATTRS])
-    history = dim.filter(~F.col("is_current") | F.col("is_current").isNull())
-    current = scd2_current(dim).join(spans, "customer_id", "left")
-    differs = F.lit(False)
-    for a in ATTRS:
-        differs = differs | F.coalesce((F.col(a) != F.col(f"_lo_{a}")) | (F.col(a) != F.col(f"_hi_{a}")),
-                                       F.lit(False))
-    updated = current.select(
-        "customer_key", "customer_id", *ATTRS, "effective_date",
-        F.when(differs, as_of).otherwise(F.col("end_date")).alias("end_date"),
-        F.when(differs, F.lit(False)).otherwise(F.col("is_current")).alias("is_current"))
-    keyed = assign_surrogate_keys(feed_rows, [F.col("customer_id").asc_nulls_first(), F.col("line_no")],
-                                  "customer_key", start)
-    inserted = keyed.select("customer_key", "customer_id", *ATTRS, as_of.alias("effective_date"),
-                            F.lit(None).cast("timestamp_ntz").alias("end_date"), F.lit(True).alias("is_current"))
-    return (history.select(*CUSTOMER_COLUMNS)
-            .unionByName(updated.select(*CUSTOMER_COLUMNS))
-            .unionByName(inserted.select(*CUSTOMER_COLUMNS)))
-
-
 def versions_valid_at(dim: DataFrame, moment: Column) -> DataFrame:
     """Versions valid at ``moment``: effective_date <= moment < end_date (open end = still valid)."""
     return dim.filter((F.col("effective_date") <= moment)
