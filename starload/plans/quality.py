@@ -302,4 +302,10 @@ SELECT *, COUNT(*) AS copies FROM loaded_rentals GROUP BY ALL
 """
 
 
-FACT_PREVIEW_SQL = "SELECT * FROM loaded_rentals ORDER BY rental_id, batch_date LIMIT 5"
+FACT_PREVIEW_SQL = """
+SELECT * FROM loaded_rentals
+ORDER BY rental_id, batch_date, customer_key, car_key, pickup_location_key, dropoff_location_key, start_date_key,
+         end_date_key, amount, quantity, rental_duration_days, total_rental_amount, average_daily_rental_amount,
+         is_long_rental
+LIMIT 5
+"""

@@ -34,4 +34,4 @@ def test_fact_preview_matches_duckdb(spark):
     root = data_root("sf0.01")
     got = [tuple(r) for r in jobs.fact_preview(spark, root).collect()]
     _, expected = duckdb_rows(quality.FACT_PREVIEW_SQL, root)
-    assert [g[0] for g in got] == [e[0] for e in expected]
+    assert got == [tuple(e) for e in expected]
