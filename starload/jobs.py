@@ -462,3 +462,8 @@ def daily_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     from starload.plans.insights import daily_demand_forecast as forecast
     t = _t(spark, root)
     return forecast(t.loaded_rentals, t.locations, t.calendar)
+
+
+def revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return facts.revenue_reconciliation(t.rental_records, _dims(t))

@@ -433,3 +433,45 @@ SELECT batch_date, COUNT(*) FILTER (WHERE start_date IS NULL) AS bad_start_date,
   COUNT(*) FILTER (WHERE rental_id = '') AS empty_rental_id
 FROM f WHERE complete GROUP BY batch_date
 """
+
+
+def revenue_reconciliation(raw: DataFrame, dims: Dimensions) -> DataFrame:
+    """Per batch: revenue received in complete rows, lost to unresolved keys, loaded, and inflated.
+
+    ``loaded_revenue`` is what the fact table holds: a resolved row appears once per matching
+    combination of dimension rows, so duplicate dimension rows inflate it; ``inflation`` is
+    loaded minus (received minus unresolved). One pass with match counts, no multiplying joins.
+    Amounts are each rounded to cents and summed exactly.
+    """
+    from starload.functions import cents
+    flat = add_measures(flatten_rentals(drop_incomplete(raw)))
+    counted = add_match_counts(flat, dims)
+    product = F.lit(1).cast("long")
+    for k in KEY_NAMES:
+        product = product * F.col(f"{k}_n")
+    money = cents(F.col("total_rental_amount"))
+    per = counted.groupBy("batch_date").agg(
+        F.sum(money).alias("received"),
+        F.coalesce(F.sum(F.when(product == 0, money)), F.lit(0)).alias("unresolved"),
+        F.coalesce(F.sum(F.when(product > 0, money * product)), F.lit(0)).alias("loaded"))
+    return per.select(
+        "batch_date", F.col("received").cast("double").alias("received_revenue"),
+        F.col("unresolved").cast("double").alias("unresolved_revenue"),
+        F.col("loaded").cast("double").alias("loaded_revenue"),
+        (F.col("loaded") - (F.col("received") - F.col("unresolved"))).cast("double").alias("inflation"))
+
+
+REVENUE_RECONCILIATION_SQL = f"""
+WITH f AS ({_FLAT_SQL}),
+m AS (SELECT f.batch_date, {_MATCH_SQL},
+        CAST(ROUND(CAST(CAST(CAST(f.amount * f.quantity AS DOUBLE) AS VARCHAR) AS DECIMAL(38,20)), 2) AS DECIMAL(38,2)) AS c
+      FROM f WHERE f.complete),
+p AS (SELECT batch_date, c, n_cu * n_ca * n_p * n_d * n_s * n_e AS prod FROM m),
+loaded AS (SELECT batch_date, SUM(CAST(ROUND(CAST(CAST(total_rental_amount AS VARCHAR) AS DECIMAL(38,20)), 2)
+                                  AS DECIMAL(38,2))) AS l
+           FROM ({RENTALS_FACT_BUILD_SQL}) GROUP BY batch_date),
+agg AS (SELECT batch_date, SUM(c) AS r, COALESCE(SUM(c) FILTER (WHERE prod = 0), 0) AS u FROM p GROUP BY batch_date)
+SELECT a.batch_date, CAST(a.r AS DOUBLE) AS received_revenue, CAST(a.u AS DOUBLE) AS unresolved_revenue,
+       CAST(COALESCE(l.l, 0) AS DOUBLE) AS loaded_revenue, CAST(COALESCE(l.l, 0) - (a.r - a.u) AS DOUBLE) AS inflation
+FROM agg a LEFT JOIN loaded l ON a.batch_date = l.batch_date
+"""

@@ -14,6 +14,7 @@ CASES = {
     "load_row_counts": (jobs.load_row_counts, facts.LOAD_ROW_COUNTS_SQL),
     "rental_rejects": (jobs.rental_rejects, facts.RENTAL_REJECTS_SQL),
     "business_rule_check": (jobs.business_rule_check, facts.BUSINESS_RULE_CHECK_SQL),
+    "revenue_reconciliation": (jobs.revenue_reconciliation, facts.REVENUE_RECONCILIATION_SQL),
     "unmatched_cars": (jobs.unmatched_cars, quality.UNMATCHED_CARS_SQL),
     "late_rentals": (jobs.late_rentals, quality.LATE_RENTALS_SQL),
     "batch_volume_trend": (jobs.batch_volume_trend, quality.BATCH_VOLUME_TREND_SQL),

@@ -17,6 +17,7 @@ JVM_ONLY = [
     "new_vs_returning_customers", "customer_location_affinity", "rentals_with_version_at_start",
     "customer_dim_replay", "customer_feed_changes", "duplicate_rental_ids", "amount_corrections",
     "batch_volume_trend", "late_rentals", "key_constraint_check", "foreign_key_check", "unmatched_cars",
+    "revenue_reconciliation",
 ]
 
 
