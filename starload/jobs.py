@@ -272,11 +272,10 @@ def customer_feed_parse(spark: SparkSession, root: str) -> DataFrame:
     from starload.sources.customer_feed import STATUS_OK, parse_customer_lines
     t = _t(spark, root)
     target = work_dir(spark, "feed_quarantine")
-    parsed = parse_customer_lines(t.customer_feed)
-    (parsed.filter(F.col("status") != STATUS_OK).join(t.customer_feed, ["batch_date", "line_no"])
+    (parse_customer_lines(t.customer_feed, keep_line=True).filter(F.col("status") != STATUS_OK)
      .select("batch_date", "line_no", "status", "line")
      .write.mode("overwrite").partitionBy("batch_date").parquet(f"{target}/rejected_lines"))
-    return parsed
+    return parse_customer_lines(t.customer_feed)
 
 
 def customer_feed_changes(spark: SparkSession, root: str) -> DataFrame:

@@ -44,13 +44,14 @@ def _raw_fields(line: Column) -> tuple[Column, list[Column]]:
     return four, raw
 
 
-def parse_customer_lines(lines: DataFrame) -> DataFrame:
+def parse_customer_lines(lines: DataFrame, keep_line: bool = False) -> DataFrame:
     """Label every line and split the usable ones into four typed fields.
 
     Input columns: ``batch_date, line_no, line``. Output: ``batch_date, line_no, status,
     customer_id, name, email, phone``; the fields are NULL unless the status is ``ok``.
+    ``keep_line`` also keeps the raw text, for quarantining rejected lines.
     """
-    return _parse(lines, keep_no_id=False)
+    return _parse(lines, keep_no_id=False, keep_line=keep_line)
 
 
 def parse_customer_lines_keep_no_id(lines: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ def parse_customer_lines_keep_no_id(lines: DataFrame) -> DataFrame:
     return _parse(lines, keep_no_id=True)
 
 
-def _parse(lines: DataFrame, keep_no_id: bool) -> DataFrame:
+def _parse(lines: DataFrame, keep_no_id: bool, keep_line: bool = False) -> DataFrame:
     line = F.col("line")
     four, raw = _raw_fields(line)
     fields = lines.select("batch_date", "line_no", "line", four.alias("_four"),
@@ -73,7 +74,8 @@ def _parse(lines: DataFrame, keep_no_id: bool) -> DataFrame:
     labelled = fields.withColumn("status", status)
     keep = F.col("status").isin(STATUS_OK, STATUS_NO_ID) if keep_no_id else F.col("status") == STATUS_OK
     return labelled.select("batch_date", "line_no", "status",
-                           *[F.when(keep, F.col(n)).alias(n) for n in FEED_FIELDS])
+                           *[F.when(keep, F.col(n)).alias(n) for n in FEED_FIELDS],
+                           *(["line"] if keep_line else []))
 
 
 def read_customer_lines(spark, path: str) -> DataFrame:
