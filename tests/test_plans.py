@@ -53,3 +53,22 @@ def test_batch_scan_pushes_the_day_filter(spark):
     plan = plan_of(jobs.daily_batch_scan(spark, data_root("sf0.001")))
     pushed = [line for line in plan.splitlines() if "PushedFilters" in line]
     assert pushed and all("batch_date" in line for line in pushed)
+
+
+def test_daily_load_customer_lookup_is_an_equi_join(spark):
+    from starload.plans.daily_load import dimension_timeline
+    from starload.plans.facts import Dimensions, build_rentals_fact
+    root = data_root("sf0.001")
+
+    def read(table):
+        return spark.read.parquet(f"{root}/{table}.parquet")
+
+    timeline = dimension_timeline(read("customer_versions"), read("customer_feed"))
+    rows = build_rentals_fact(read("rental_records"), Dimensions(locations=read("locations"), cars=read("cars"),
+                                                                calendar=read("calendar"), customer_timeline=timeline))
+    plan = plan_of(rows)
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    lines = plan.splitlines()
+    # The timeline join: keys customer_id = _cid, with the version's validity as its condition.
+    at = [i for i, line in enumerate(lines) if line.startswith("Right keys") and "_cid" in line]
+    assert at and "_vfrom" in lines[at[0] + 1] and "_vclosed" in lines[at[0] + 1]
