@@ -71,4 +71,5 @@ def test_daily_load_customer_lookup_is_an_equi_join(spark):
     lines = plan.splitlines()
     # The timeline join: keys customer_id = _cid, with the version's validity as its condition.
     at = [i for i, line in enumerate(lines) if line.startswith("Right keys") and "_cid" in line]
-    assert at and "_vfrom" in lines[at[0] + 1] and "_vclosed" in lines[at[0] + 1]
+    condition = next(line for line in lines[at[0]:] if line.startswith("Join condition")) if at else ""
+    assert "_vfrom" in condition and "_vclosed" in condition
