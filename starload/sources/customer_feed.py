@@ -86,16 +86,18 @@ def read_customer_lines(spark, path: str) -> DataFrame:
 def scan_customer_csv(spark, path: str, batch_date: str | None = None) -> DataFrame:
     """Read raw headerless CSV day files as lines numbered from 1 within each file.
 
-    ``batch_date`` (``yyyy-MM-dd``) labels all lines; when omitted it is taken from a
-    ``yyyymmdd`` run of digits in the file name.
+    ``batch_date`` (``yyyy-MM-dd``) labels all lines; when omitted it is taken from the
+    ``yyyymmdd`` right before the file's extension, or at the end of its folder's name.
     """
     text = spark.read.text(path).withColumn("_file", F.input_file_name())
     from pyspark.sql import Window
     # Line order within a file: Spark reads a small text file in order within one split.
     numbered = text.withColumn("_pos", F.monotonically_increasing_id())
     w = Window.partitionBy("_file").orderBy("_pos")
-    day = (F.to_date(F.lit(batch_date)) if batch_date
-           else F.to_date(F.regexp_extract("_file", r"([0-9]{8})[^/]*$", 1), "yyyyMMdd"))
+    from starload.sources.rentals_json import FILE_DATE_PATTERN, FOLDER_DATE_PATTERN
+    digits = F.coalesce(F.nullif(F.regexp_extract("_file", FILE_DATE_PATTERN, 1), F.lit("")),
+                        F.nullif(F.regexp_extract("_file", FOLDER_DATE_PATTERN, 1), F.lit("")))
+    day = F.to_date(F.lit(batch_date)) if batch_date else F.to_date(digits, "yyyyMMdd")
     return numbered.select(day.alias("batch_date"), F.row_number().over(w).cast("int").alias("line_no"),
                            F.col("value").alias("line"))
 
