@@ -25,6 +25,7 @@ from tokenizers import Tokenizer
 
 #: Words remembered by a task before it starts anew; only memory depends on it.
 REMEMBERED = 1_000_000
+NO_RANK = 1 << 30
 
 
 def byte_letters() -> list[str]:
@@ -47,10 +48,16 @@ class Vocabulary:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.tokens.update({i: t for t, i in self.special.items()})
         letters = byte_letters()
-        self.inner = [ids[c] for c in letters]
-        self.last = [ids[c + self.suffix] for c in letters]
-        #: (left << 32 | right) -> (rank, merged id)
-        self.merges = {ids[a] << 32 | ids[b]: (rank, ids[a + b]) for rank, (a, b) in enumerate(model["merges"])}
+        if len(ids) > 1 << 16:
+            raise ValueError(f"{path}: more than 65,536 tokens")
+        self.inner = np.array([ids[c] for c in letters])
+        self.last = np.array([ids[c + self.suffix] for c in letters])
+        #: By rank: the two ids that merge, and the id they become.
+        self.pairs = [(ids[a], ids[b]) for a, b in model["merges"]]
+        self.merged = np.array([ids[a + b] for a, b in model["merges"]])
+        self.rank_of = {a << 16 | b: rank for rank, (a, b) in enumerate(self.pairs)}
+        self.keys = np.array(sorted(self.rank_of))
+        self.key_ranks = np.array([self.rank_of[k] for k in self.keys.tolist()])
         self.words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.splits = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         #: Normalises and splits the rare texts with characters on which Unicode versions disagree.
@@ -59,6 +66,12 @@ class Vocabulary:
         self.agreed: set[str] = set()
         self.disputed: set[str] = set()
 
+    def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Merge rank of each pair of ids, ``NO_RANK`` for pairs that never merge."""
+        keys = left << 16 | right
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.key_ranks[at], NO_RANK)
+
     def words_of(self, text: str) -> list[str]:
         """Lower-cased words in order; special tokens stay as they are."""
         parts = self.splits.split(text) if self.splits and "<|" in text else [text]
@@ -88,92 +101,88 @@ class Vocabulary:
         return self.disputed.isdisjoint(text)
 
 
-def merge_words(words: list[str], vocabulary: Vocabulary) -> list[list[int]]:
-    """Token ids of each word, all words merged together through one pair index."""
-    symbols: list[int] = []
-    ends: list[int] = []
-    for word in words:
-        data = word.encode("utf-8", "replace")
-        symbols.extend([vocabulary.inner[b] for b in data[:-1]])
-        symbols.append(vocabulary.last[data[-1]])
-        ends.append(len(symbols))
-    size = len(symbols)
-    after = list(range(1, size + 1))
-    before = list(range(-1, size - 1))
-    start = 0
-    for end in ends:
-        before[start] = -1
-        after[end - 1] = -1
-        start = end
-    merges = vocabulary.merges
-    index: dict[int, list[int]] = {}
-    results: dict[int, tuple[int, int]] = {}
-    for at in range(size - 1):
-        if after[at] > 0:
-            pair = symbols[at] << 32 | symbols[at + 1]
-            found = merges.get(pair)
-            if found is not None:
-                spots = index.get(found[0])
-                if spots is None:
-                    index[found[0]] = [at]
-                    results[found[0]] = (pair, found[1])
-                else:
-                    spots.append(at)
-    active = list(index)
-    heapq.heapify(active)
+def merge_word(symbols: list[int], vocabulary: Vocabulary) -> list[int]:
+    """Ids of one word: the lowest-ranked pair first, the leftmost of equals."""
+    while True:
+        ranks = [(vocabulary.rank_of.get(left << 16 | right, NO_RANK), at)
+                 for at, (left, right) in enumerate(zip(symbols, symbols[1:]))]
+        rank, at = min(ranks, default=(NO_RANK, 0))
+        if rank == NO_RANK:
+            return symbols
+        symbols = [*symbols[:at], int(vocabulary.merged[rank]), *symbols[at + 2:]]
+
+
+def merge_words(words: list[str], vocabulary: Vocabulary) -> list[bytes]:
+    """Packed ids of each word, all words merged together through one pair index.
+
+    Applying a rank everywhere at once is right as long as it does not make a pair of lower rank
+    possible. Words in which that happens are merged again on their own.
+    """
+    data = [word.encode("utf-8", "replace") for word in words]
+    ends = np.cumsum([len(d) for d in data])
+    letters = np.frombuffer(b"".join(data), dtype=np.uint8)
+    symbols = vocabulary.inner[letters]
+    symbols[ends - 1] = vocabulary.last[letters[ends - 1]]
+    after = np.arange(1, len(symbols) + 1)
+    after[ends - 1] = -1
+    before = np.arange(-1, len(symbols) - 1)
+    before[ends[:-1]] = -1
+    before[0] = -1
+    index: dict[int, list[np.ndarray]] = {}
+    active: list[int] = []
+    again: list[np.ndarray] = []
+
+    def note(spots: np.ndarray, least: int) -> None:
+        """Add the pairs that start at ``spots`` to the index."""
+        ranks = vocabulary.ranks(symbols[spots], symbols[after[spots]])
+        order = np.argsort(ranks, kind="stable")
+        ranks, spots = ranks[order], spots[order]
+        again.append(spots[ranks < least])
+        cuts = np.flatnonzero(np.diff(ranks, prepend=-1))
+        for start, end in zip(cuts.tolist(), [*cuts[1:].tolist(), len(ranks)]):
+            rank = int(ranks[start])
+            if rank == NO_RANK:
+                break
+            if rank not in index:
+                index[rank] = []
+                heapq.heappush(active, rank)
+            index[rank].append(spots[start:end])
+
+    note(np.flatnonzero(after >= 0), 0)
     while active:
         rank = heapq.heappop(active)
-        spots = index.pop(rank, None)
-        if spots is None:
-            continue
-        pair, merged = results[rank]
-        left_symbol, right_symbol = pair >> 32, pair & 0xFFFFFFFF
-        spots.sort()
-        for count, at in enumerate(spots):
-            right = after[at]
-            if right < 0 or symbols[at] != left_symbol or symbols[right] != right_symbol:
-                continue
-            symbols[at] = merged
-            symbols[right] = -1
-            beyond = after[right]
-            after[at] = beyond
-            lower = False
-            if beyond >= 0:
-                before[beyond] = at
-                pair = merged << 32 | symbols[beyond]
-                found = merges.get(pair)
-                if found is not None:
-                    _note(index, results, active, found, pair, at)
-                    lower = found[0] < rank
-            previous = before[at]
-            if previous >= 0:
-                pair = symbols[previous] << 32 | merged
-                found = merges.get(pair)
-                if found is not None:
-                    _note(index, results, active, found, pair, previous)
-                    lower = lower or found[0] < rank
-            if lower and count + 1 < len(spots):
-                # A lower rank became possible: it goes first, the rest of this pair's positions wait.
-                index.setdefault(rank, []).extend(spots[count + 1:])
-                heapq.heappush(active, rank)
-                break
-    out, start = [], 0
-    for end in ends:
-        out.append([s for s in symbols[start:end] if s >= 0])
-        start = end
+        left, right = vocabulary.pairs[rank]
+        spots = np.concatenate(index.pop(rank))
+        spots = spots[(symbols[spots] == left) & (after[spots] >= 0)]
+        spots = spots[symbols[after[spots]] == right]
+        if left == right and len(spots):
+            # In a run of one symbol every other position starts a pair.
+            spots = np.unique(spots)
+            place = np.arange(len(spots))
+            starts = np.append(True, after[spots[:-1]] != spots[1:])
+            spots = spots[(place - np.maximum.accumulate(np.where(starts, place, 0))) % 2 == 0]
+        gone = after[spots]
+        beyond = after[gone]
+        symbols[spots] = vocabulary.merged[rank]
+        symbols[gone] = -1
+        after[spots] = beyond
+        followed = beyond >= 0
+        before[beyond[followed]] = spots[followed]
+        previous = before[spots]
+        changed = np.concatenate([spots[followed], previous[previous >= 0]])
+        if len(changed):
+            note(changed, rank)
+    kept = symbols >= 0
+    packed = symbols[kept].astype("<u4").tobytes()
+    cuts = [0, *(4 * np.cumsum(kept)[ends - 1]).tolist()]
+    out = [packed[a:b] for a, b in zip(cuts, cuts[1:])]
+    for word in np.unique(np.searchsorted(ends, np.concatenate(again), side="right")).tolist():
+        *first, final = data[word]
+        ids = [*(int(vocabulary.inner[b]) for b in first), int(vocabulary.last[final])]
+        out[word] = np.array(merge_word(ids, vocabulary), dtype="<u4").tobytes()
     return out
 
 
-def _note(index, results, active, found, pair, at) -> None:
-    spots = index.get(found[0])
-    if spots is None:
-        index[found[0]] = [at]
-        results[found[0]] = (pair, found[1])
-        heapq.heappush(active, found[0])
-    else:
-        spots.append(at)
-
-
 class Encoder:
     """Encodes batches of texts to packed little-endian unsigned 32-bit ids."""
 
@@ -186,14 +195,14 @@ class Encoder:
         self.known = {t: np.array([i], dtype="<u4").tobytes() for t, i in self.vocabulary.special.items()}
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
-        """Texts are taken in groups of about a megabyte, so that one index serves many words."""
+        """Texts are taken in groups of about a million words, so that one index serves many words."""
         group: list[list[str]] = []
         size = 0
         for text in texts:
             words = self.vocabulary.words_of(text or "")
             group.append(words)
             size += len(words)
-            if size > 200_000:
+            if size > 1_000_000:
                 yield from self._encode_group(group)
                 group, size = [], 0
         yield from self._encode_group(group)
@@ -202,10 +211,8 @@ class Encoder:
         if len(self.known) > REMEMBERED:
             self._reset()
         new = list(set().union(*group).difference(self.known)) if group else []
-        for at in range(0, len(new), 50_000):
-            some = new[at:at + 50_000]
-            for word, ids in zip(some, merge_words(some, self.vocabulary)):
-                self.known[word] = np.array(ids, dtype="<u4").tobytes()
+        if new:
+            self.known.update(zip(new, merge_words(new, self.vocabulary)))
         for words in group:
             yield b"".join(map(self.known.__getitem__, words))
 
