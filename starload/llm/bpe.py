@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Words remembered by a task before it starts anew; only memory depends on it.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 NO_RANK = 1 << 30
 
 
@@ -50,8 +50,8 @@ class Vocabulary:
         letters = byte_letters()
         if len(ids) > 1 << 16:
             raise ValueError(f"{path}: more than 65,536 tokens")
-        self.inner = np.array([ids[c] for c in letters])
-        self.last = np.array([ids[c + self.suffix] for c in letters])
+        self.inner = np.array([ids[c] for c in letters], dtype=np.int32)
+        self.last = np.array([ids[c + self.suffix] for c in letters], dtype=np.int32)
         #: By rank: the two ids that merge, and the id they become.
         self.pairs = [(ids[a], ids[b]) for a, b in model["merges"]]
         self.merged = np.array([ids[a + b] for a, b in model["merges"]])
@@ -68,7 +68,7 @@ class Vocabulary:
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Merge rank of each pair of ids, ``NO_RANK`` for pairs that never merge."""
-        keys = left << 16 | right
+        keys = left.astype(np.int64) << 16 | right
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         return np.where(self.keys[at] == keys, self.key_ranks[at], NO_RANK)
 
@@ -123,9 +123,9 @@ def merge_words(words: list[str], vocabulary: Vocabulary) -> list[bytes]:
     letters = np.frombuffer(b"".join(data), dtype=np.uint8)
     symbols = vocabulary.inner[letters]
     symbols[ends - 1] = vocabulary.last[letters[ends - 1]]
-    after = np.arange(1, len(symbols) + 1)
+    after = np.arange(1, len(symbols) + 1, dtype=np.int32)
     after[ends - 1] = -1
-    before = np.arange(-1, len(symbols) - 1)
+    before = np.arange(-1, len(symbols) - 1, dtype=np.int32)
     before[ends[:-1]] = -1
     before[0] = -1
     index: dict[int, list[np.ndarray]] = {}
@@ -195,14 +195,14 @@ class Encoder:
         self.known = {t: np.array([i], dtype="<u4").tobytes() for t, i in self.vocabulary.special.items()}
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
-        """Texts are taken in groups of about a million words, so that one index serves many words."""
+        """Texts are taken in groups of a quarter of a million words, so that one index serves many words."""
         group: list[list[str]] = []
         size = 0
         for text in texts:
             words = self.vocabulary.words_of(text or "")
             group.append(words)
             size += len(words)
-            if size > 1_000_000:
+            if size > 250_000:
                 yield from self._encode_group(group)
                 group, size = [], 0
         yield from self._encode_group(group)
@@ -231,7 +231,8 @@ def token_column(vocabulary_path: str):
         for texts in batches:
             yield pd.Series(list(encoder.encode(texts)), dtype=object)
 
-    return tokens
+    # Not to be repeated for each column that is derived from the tokens.
+    return tokens.asNondeterministic()
 
 
 def token_count(tokens: Column) -> Column:
