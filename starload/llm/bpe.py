@@ -14,7 +14,7 @@ from __future__ import annotations
 import heapq
 import json
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from starload.llm.texts import with_text_columns
+
 #: Words remembered by a task before it starts anew; only memory depends on it.
 REMEMBERED = 300_000
 NO_RANK = 1 << 30
@@ -72,6 +74,11 @@ class Vocabulary:
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         return np.where(self.keys[at] == keys, self.key_ranks[at], NO_RANK)
 
+    def read(self, packed: Iterable[bytes | None]) -> list[str | None]:
+        """Token texts joined by spaces, which is how a vocabulary file without a decoder reads back."""
+        name = self.tokens.__getitem__
+        return [None if p is None else " ".join(map(name, np.frombuffer(p, dtype="<u4").tolist())) for p in packed]
+
     def words_of(self, text: str) -> list[str]:
         """Lower-cased words in order; special tokens stay as they are."""
         parts = self.splits.split(text) if self.splits and "<|" in text else [text]
@@ -135,14 +142,16 @@ def merge_words(words: list[str], vocabulary: Vocabulary) -> list[bytes]:
     def note(spots: np.ndarray, least: int) -> None:
         """Add the pairs that start at ``spots`` to the index."""
         ranks = vocabulary.ranks(symbols[spots], symbols[after[spots]])
-        order = np.argsort(ranks, kind="stable")
-        ranks, spots = ranks[order], spots[order]
-        again.append(spots[ranks < least])
-        cuts = np.flatnonzero(np.diff(ranks, prepend=-1))
-        for start, end in zip(cuts.tolist(), [*cuts[1:].tolist(), len(ranks)]):
+        known = np.flatnonzero(ranks < NO_RANK)
+        if not len(known):
+            return
+        known = known[np.argsort(ranks[known], kind="stable")]
+        ranks, spots = ranks[known], spots[known]
+        if ranks[0] < least:
+            again.append(spots[ranks < least])
+        cuts = [0, *(np.flatnonzero(ranks[1:] != ranks[:-1]) + 1).tolist(), len(ranks)]
+        for start, end in zip(cuts, cuts[1:]):
             rank = int(ranks[start])
-            if rank == NO_RANK:
-                break
             if rank not in index:
                 index[rank] = []
                 heapq.heappush(active, rank)
@@ -176,7 +185,7 @@ def merge_words(words: list[str], vocabulary: Vocabulary) -> list[bytes]:
     packed = symbols[kept].astype("<u4").tobytes()
     cuts = [0, *(4 * np.cumsum(kept)[ends - 1]).tolist()]
     out = [packed[a:b] for a, b in zip(cuts, cuts[1:])]
-    for word in np.unique(np.searchsorted(ends, np.concatenate(again), side="right")).tolist():
+    for word in {int(w) for spots in again for w in np.searchsorted(ends, spots, side="right")}:
         *first, final = data[word]
         ids = [*(int(vocabulary.inner[b]) for b in first), int(vocabulary.last[final])]
         out[word] = np.array(merge_word(ids, vocabulary), dtype="<u4").tobytes()
@@ -194,45 +203,36 @@ class Encoder:
     def _reset(self) -> None:
         self.known = {t: np.array([i], dtype="<u4").tobytes() for t, i in self.vocabulary.special.items()}
 
-    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
-        """Texts are taken in groups of a quarter of a million words, so that one index serves many words."""
-        group: list[list[str]] = []
-        size = 0
-        for text in texts:
-            words = self.vocabulary.words_of(text or "")
-            group.append(words)
-            size += len(words)
-            if size > 250_000:
-                yield from self._encode_group(group)
-                group, size = [], 0
-        yield from self._encode_group(group)
-
-    def _encode_group(self, group: list[list[str]]) -> Iterator[bytes]:
+    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
+        return self._encode_group([self.vocabulary.words_of(text or "") for text in texts])
+
+    def _encode_group(self, group: list[list[str]]) -> list[bytes]:
         if len(self.known) > REMEMBERED:
             self._reset()
         new = list(set().union(*group).difference(self.known)) if group else []
         if new:
             self.known.update(zip(new, merge_words(new, self.vocabulary)))
-        for words in group:
-            yield b"".join(map(self.known.__getitem__, words))
-
+        return [b"".join(map(self.known.__getitem__, words)) for words in group]
 
-def encode(docs: DataFrame, vocabulary_path: str, column: str = "text", into: str = "tokens") -> DataFrame:
-    """Add ``into``: the ids of ``column`` packed as little-endian unsigned 32-bit integers, as training loaders map them."""
-    return docs.withColumn(into, token_column(vocabulary_path)(F.col(column)))
 
+def encode(docs: DataFrame, vocabulary_path: str, column: str = "text", into: str = "tokens",
+           read_back: str | None = None) -> DataFrame:
+    """Add ``into``: the ids of ``column`` packed as little-endian unsigned 32-bit integers, as training loaders map them.
 
-def token_column(vocabulary_path: str):
+    ``read_back`` names a further column for the text that the tokens decode to.
+    """
     vocabulary = Vocabulary(vocabulary_path)
 
-    @F.pandas_udf("binary")
-    def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def start():
         encoder = Encoder(vocabulary)
-        for texts in batches:
-            yield pd.Series(list(encoder.encode(texts)), dtype=object)
 
-    # Not to be repeated for each column that is derived from the tokens.
-    return tokens.asNondeterministic()
+        def work(texts):
+            packed = encoder.encode(texts)
+            return [packed, vocabulary.read(packed)] if read_back else [packed]
+
+        return work
+
+    return with_text_columns(docs, column, f"{into} binary" + (f", {read_back} string" if read_back else ""), start)
 
 
 def token_count(tokens: Column) -> Column:
@@ -240,13 +240,11 @@ def token_count(tokens: Column) -> Column:
 
 
 def decode(tokens: Column, vocabulary_path: str) -> Column:
-    """The tokens' texts joined by spaces, which is how a vocabulary file without a decoder reads back."""
-    names = Vocabulary(vocabulary_path).tokens
+    """The text of packed tokens; null for null."""
+    vocabulary = Vocabulary(vocabulary_path)
 
     @F.pandas_udf("string")
-    def read_back(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for packed in batches:
-            yield pd.Series([None if p is None else " ".join(map(names.__getitem__, np.frombuffer(p, dtype="<u4").tolist()))
-                             for p in packed], dtype=object)
+    def read(packed: pd.Series) -> pd.Series:
+        return pd.Series(vocabulary.read(packed), dtype=object)
 
-    return read_back(tokens)
+    return read(tokens)

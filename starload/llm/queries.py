@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.llm import bpe, fingerprints, language, mixing, url_filter
+from starload.llm import bpe, fingerprints, language, mixing, set_join, url_filter
 from starload.sources.tables import scan_table
 
 MIX_WEIGHTS = (5, 2, 1)
@@ -51,10 +51,9 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Encode every text, decode it again, and give digests of both directions."""
     docs = scan_table(spark, root, "documents").select("doc_id", "text")
-    encoded = bpe.encode(docs, word_vocabulary()).select("doc_id", "tokens")
-    return encoded.select("doc_id", bpe.token_count(F.col("tokens")).alias("n_tokens"),
-                          F.sha2("tokens", 256).alias("ids_sha256"),
-                          F.sha2(bpe.decode(F.col("tokens"), word_vocabulary()), 256).alias("decoded_sha256"))
+    coded = bpe.encode(docs, word_vocabulary(), read_back="decoded")
+    return coded.select("doc_id", bpe.token_count(F.col("tokens")).alias("n_tokens"), F.sha2("tokens", 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
@@ -63,3 +62,8 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     compared = fingerprints.compare_with_edits(docs, fingerprints.pair_costs(docs))
     return compared.select("doc_id", "n_chars", F.sha2("edited_text", 256).alias("edited_sha256"), "fingerprint",
                            "edited_fingerprint", "near_edited", "near_next")
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Group documents whose five-word shingles agree by at least 75 %."""
+    return set_join.jaccard_components(scan_table(spark, root, "documents"))

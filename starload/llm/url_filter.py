@@ -16,13 +16,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starload.llm.bloom import KeyFilter
 from starload.session import work_dir
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-HASHES = 6
 
 
 def host_of(url: Column) -> Column:
@@ -50,29 +50,18 @@ def longest_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
     return F.coalesce(*fits) if fits else F.lit(None).cast("struct<verdict:string,rule:string>")
 
 
-def bit_positions(hashes: np.ndarray, level: int, bits: int) -> np.ndarray:
-    """``HASHES`` bit numbers for each 64-bit key hash, different in every level."""
-    first = hashes.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15 + 2 * level)
-    first ^= first >> np.uint64(32)
-    second = (first * np.uint64(0xBF58476D1CE4E5B9)) | np.uint64(1)
-    steps = np.arange(HASHES, dtype=np.uint64)
-    return ((first[:, None] + steps * (second >> np.uint64(7))[:, None]) >> np.uint64(5)) % np.uint64(bits)
-
-
 @dataclass
 class Cascade:
-    """Bloom filters of alternating meaning; ``levels`` are packed bit arrays."""
+    """Bloom filters of alternating meaning."""
 
-    levels: list[np.ndarray]
+    levels: list[KeyFilter]
 
     def depth(self, hashes: np.ndarray) -> np.ndarray:
         """Number of leading levels that accept each key."""
         out = np.zeros(len(hashes), dtype=np.int32)
         alive = np.arange(len(hashes))
-        for level, packed in enumerate(self.levels):
-            spots = bit_positions(hashes[alive], level, 8 * len(packed))
-            hit = ((packed[spots >> np.uint64(3)] >> (spots & np.uint64(7)).astype(np.uint8)) & 1).all(axis=1)
-            alive = alive[hit]
+        for level in self.levels:
+            alive = alive[level.accepts(hashes[alive])]
             out[alive] += 1
         return out
 
@@ -88,25 +77,6 @@ class Cascade:
         return self.depth_column(key) % 2 == 1
 
 
-def _filter_of(keys: DataFrame, level: int, count: int, bits_per_key: int) -> np.ndarray:
-    """One level over ``keys``, built where the keys are and combined byte by byte before it is collected."""
-    size = max(8, -(-count * bits_per_key // 8))
-
-    def set_bytes(batches):
-        packed = np.zeros(size, dtype=np.uint8)
-        for batch in batches:
-            spots = bit_positions(batch["h"].to_numpy(), level, 8 * size).ravel()
-            np.bitwise_or.at(packed, spots >> np.uint64(3), np.uint8(1) << (spots & np.uint64(7)).astype(np.uint8))
-        at = np.flatnonzero(packed)
-        yield pd.DataFrame({"at": at, "byte": packed[at].astype(np.int32)})
-
-    rows = (keys.select(F.xxhash64("key").alias("h")).mapInPandas(set_bytes, "at long, byte int")
-            .groupBy("at").agg(F.bit_or("byte").alias("byte")).toPandas())
-    out = np.zeros(size, dtype=np.uint8)
-    out[rows["at"]] = rows["byte"]
-    return out
-
-
 def build_cascade(universe: DataFrame, bits_per_key: int = 10, max_bytes: int = 64 << 20) -> Cascade | None:
     """Cascade over ``universe`` (key string, listed boolean; keys distinct).
 
@@ -125,7 +95,8 @@ def build_cascade(universe: DataFrame, bits_per_key: int = 10, max_bytes: int =
             return cascade
         if count * bits_per_key > 8 * max_bytes:
             return None
-        cascade.levels.append(_filter_of(encoded, level, count, bits_per_key))
+        keys = encoded.select(F.xxhash64("key").alias("h"))
+        cascade.levels.append(KeyFilter.of(keys, bits_per_key, max_bytes, salt=level, count=count))
         left = left.filter(cascade.depth_column(F.col("key")) == level + 1)
 
 

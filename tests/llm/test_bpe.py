@@ -16,7 +16,7 @@ VOCABULARY = bpe.Vocabulary(PATH)
 
 
 def ids_of(text):
-    packed = next(iter(bpe.Encoder(VOCABULARY).encode([text])))
+    packed = bpe.Encoder(VOCABULARY).encode([text])[0]
     return np.frombuffer(packed, dtype="<u4").tolist()
 
 
