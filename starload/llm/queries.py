@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.llm import bpe, fingerprints, language, mixing, set_join, url_filter
+from starload.llm import bpe, fingerprints, language, mixing, personal_data, secrets, set_join, url_filter
 from starload.sources.tables import scan_table
 
 MIX_WEIGHTS = (5, 2, 1)
@@ -67,3 +67,17 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Group documents whose five-word shingles agree by at least 75 %."""
     return set_join.jaccard_components(scan_table(spark, root, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Count and locate e-mail addresses, IP addresses, card and telephone numbers in every document."""
+    found = personal_data.find_personal_data(scan_table(spark, root, "documents"))
+    counts = [F.size(F.filter("base", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(personal_data.printed(F.col("base")), 256).alias("base_sha256"),
+                        personal_data.printed(F.col("spans")).alias("spans"))
+
+
+def secret_findings(spark: SparkSession, root: str) -> DataFrame:
+    """Every suspected credential in the documents, by position and digest, with the forest's verdict."""
+    found = secrets.scan(scan_table(spark, root, "documents"))
+    return found.select("doc_id", "start", "end", F.sha2("value", 256).alias("value_sha256"), "score", (F.col("score") >= 0.5).alias("is_secret"))
