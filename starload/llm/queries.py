@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.llm import bpe, fingerprints, language, mixing, personal_data, secrets, set_join, url_filter
+from starload.llm import bpe, fingerprints, language, mixing, nearest, personal_data, repeats, secrets, set_join, url_filter
 from starload.sources.tables import scan_table
 
 MIX_WEIGHTS = (5, 2, 1)
@@ -81,3 +81,14 @@ def secret_findings(spark: SparkSession, root: str) -> DataFrame:
     """Every suspected credential in the documents, by position and digest, with the forest's verdict."""
     found = secrets.scan(scan_table(spark, root, "documents"))
     return found.select("doc_id", "start", "end", F.sha2("value", 256).alias("value_sha256"), "score", (F.col("score") >= 0.5).alias("is_secret"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Remove every 400-byte string that occurs more than once from the documents, and digest what is left."""
+    kept = repeats.remove_repeats(scan_table(spark, root, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 vectors nearest to every twentieth vector."""
+    return nearest.search(scan_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)

@@ -95,8 +95,8 @@ def packed_sets(docs: DataFrame, shards: int, width: int) -> DataFrame:
              "parts array<struct<shard: int, keys: binary, counts: binary, loose: boolean, shingles: binary>>")
 
 
-def count_shared(part: pd.DataFrame) -> pd.DataFrame:
-    """For one shard, how many shingles of each set occur in another set as well."""
+def count_shared(part: pd.DataFrame, buckets: int) -> pd.DataFrame:
+    """For one shard, how many shingles of each set occur in another set as well, packed by bucket of set keys."""
     shingles = np.concatenate([np.frombuffer(b, dtype=np.uint32) for b in part["shingles"]])
     counts = [np.frombuffer(b, dtype=np.int32) for b in part["counts"]]
     keys = np.concatenate([np.frombuffer(b, dtype=np.int64) for b in part["keys"]])
@@ -116,7 +116,19 @@ def count_shared(part: pd.DataFrame) -> pd.DataFrame:
     total = np.bincount(rows[shared], minlength=len(keys))
     total[loose] = 0
     at = np.flatnonzero(total)
-    return pd.DataFrame({"key": keys[at], "n": total[at]})
+    bucket = keys[at] % buckets
+    order = np.argsort(bucket, kind="stable")
+    held, first = np.unique(bucket[order], return_index=True)
+    parts = np.split(at[order], first[1:]) if len(held) else []
+    return pd.DataFrame({"bucket": held, "keys": [keys[p].tobytes() for p in parts], "n": [total[p].astype(np.int64).tobytes() for p in parts]})
+
+
+def add_counts(bucket: pd.DataFrame) -> pd.DataFrame:
+    """Sum packed counts by set key."""
+    keys = np.frombuffer(b"".join(bucket["keys"]), dtype=np.int64)
+    held, place = np.unique(keys, return_inverse=True)
+    n = np.bincount(place, np.frombuffer(b"".join(bucket["n"]), dtype=np.int64))
+    return pd.DataFrame({"key": held, "n": n.astype(np.int64)})
 
 
 def index_prefixes(sets: DataFrame, frequent: np.ndarray, counts: np.ndarray, percent: int) -> DataFrame:
@@ -126,37 +138,42 @@ def index_prefixes(sets: DataFrame, frequent: np.ndarray, counts: np.ndarray, pe
     """
     def run(batches):
         for batch in batches:
-            out = []
-            for key, packed in zip(batch["key"], batch["shingles"]):
-                s = np.frombuffer(packed, dtype=np.int64)
+            columns: list[list[np.ndarray]] = [[], [], [], [], []]
+            for key, packed in zip(batch.column("key").to_pylist(), batch.column("shingles")):
+                s = np.frombuffer(packed.as_buffer(), dtype=np.int64)
                 at = np.minimum(np.searchsorted(frequent, s), max(len(frequent) - 1, 0))
                 often = np.where(frequent[at] == s, counts[at], 0) if len(frequent) else np.zeros(len(s), dtype=np.int64)
                 size = len(s)
                 length = size - -(-percent * size // 100) + 1
                 first = np.lexsort((s, often))[:length]
-                out.append(pd.DataFrame({"shingle": s[first], "key": key, "size": size, "rest": size - np.arange(len(first)),
-                                         "weight": often.mean()}))
-            yield pd.concat(out)
+                values = s[first], np.full(length, key), np.full(length, size), size - np.arange(length), np.full(length, often.mean())
+                for column, value in zip(columns, values):
+                    column.append(value)
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns], ["shingle", "key", "size", "rest", "weight"])
 
-    return sets.select("key", "shingles").mapInPandas(run, "shingle long, key long, size long, rest long, weight double")
+    return sets.select("key", "shingles").mapInArrow(run, "shingle long, key long, size long, rest long, weight double")
 
 
-@F.pandas_udf(T.LongType())
-def overlap(left: pd.Series, right: pd.Series) -> pd.Series:
+def overlap(a: pa.Scalar, b: pa.Scalar) -> int:
     """Number of common members of two packed sorted sets."""
-    def one(a, b):
-        both = np.concatenate([np.frombuffer(a, dtype=np.int64), np.frombuffer(b, dtype=np.int64)])
-        both.sort()
-        return int((both[1:] == both[:-1]).sum())
-
-    return pd.Series([one(a, b) for a, b in zip(left, right)], dtype="int64")
+    both = np.concatenate([np.frombuffer(a.as_buffer(), dtype=np.int64), np.frombuffer(b.as_buffer(), dtype=np.int64)])
+    both.sort()
+    return int((both[1:] == both[:-1]).sum())
 
 
 def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Add ``shared`` to distinct pairs (a, b); of the two, b may be the same in very many pairs."""
+    names = [*pairs.columns, "shared"]
+
+    def run(batches):
+        for batch in batches:
+            shared = [overlap(x, y) for x, y in zip(batch.column("left"), batch.column("right"))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[2:], pa.array(shared, pa.int64())], names)
+
     left = sets.select(F.col("key").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("key").alias("b"), F.col("shingles").alias("right"))
-    return pairs.join(left, "a").join(right, "b").withColumn("shared", overlap("left", "right")).drop("left", "right")
+    both = pairs.join(left, "a").join(right, "b").select("left", "right", *pairs.columns)
+    return both.mapInArrow(run, T.StructType([*pairs.schema, T.StructField("shared", T.LongType())]))
 
 
 def enough(shared: Column, a: Column, b: Column, percent: int) -> Column:
@@ -180,7 +197,10 @@ def jaccard_components(docs: DataFrame, percent: int = 75, width: int = 5) -> Da
     shards = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     packed = stored(packed_sets(docs, shards, width), "packed")
     members = packed.select(F.inline("docs"))
-    counted = packed.select(F.inline("parts")).groupBy("shard").applyInPandas(count_shared, "key long, n long")
+    buckets = max(1, shards // 16)
+    by_shard = packed.select(F.inline("parts")).groupBy("shard").applyInPandas(
+        lambda part: count_shared(part, buckets), "bucket long, keys binary, n binary")
+    counted = by_shard.groupBy("bucket").applyInPandas(add_counts, "key long, n long")
     shared = counted.union(packed.select(F.inline("known"))).groupBy("key").agg(F.sum("n").alias("n"))
     open_sets = stored(members.filter("size > 0").groupBy("key", "size").agg(F.min("doc_id").alias("first")).join(shared, "key")
                        .filter(F.col("n") * 100 >= percent * F.col("size")).select("key", "first"), "open")
@@ -189,24 +209,28 @@ def jaccard_components(docs: DataFrame, percent: int = 75, width: int = 5) -> Da
 
     wanted = KeyFilter.of(open_sets.select(F.xxhash64("first").alias("h")))
 
-    @F.pandas_udf("key long, shingles binary")
-    def sets_of(texts: pd.Series) -> pd.DataFrame:
-        found = [shingle_hashes(t, width) for t in texts]
-        return pd.DataFrame({"key": [set_key(s) for s in found], "shingles": [np.sort(s.view(np.int64)).tobytes() for s in found]})
-
-    texts = docs.select(F.col("doc_id").cast("long"), "text").filter(wanted.may_contain(F.xxhash64("doc_id")))
-    found = texts.select(sets_of("text").alias("s")).select("s.*").join(open_sets.select("key"), "key", "left_semi")
+    def sets_of(batches):
+        for batch in batches:
+            chosen = batch.filter(pa.array(wanted.accepts(batch.column("h").to_numpy())))
+            for piece in pieces(chosen, "text", 2_000_000):
+                found = [shingle_hashes(t, width) for t in piece.column("text").to_pylist()]
+                yield pa.RecordBatch.from_arrays([pa.array([set_key(s) for s in found], pa.int64()),
+                                                  pa.array([np.sort(s.view(np.int64)).tobytes() for s in found], pa.binary())], ["key", "shingles"])
+
+    texts = docs.select(F.xxhash64(F.col("doc_id").cast("long")).alias("h"), "text")
+    found = texts.mapInArrow(sets_of, "key long, shingles binary").join(open_sets.select("key"), "key", "left_semi")
     sets = stored(found.dropDuplicates(["key"]), "sets")
     return _with_components(members, _link(sets, stored, percent))
 
 
 def _link(sets: DataFrame, stored, percent: int) -> DataFrame:
     """key, component_id of all sets that link with another."""
-    @F.pandas_udf("array<long>")
-    def unpack(packed: pd.Series) -> pd.Series:
-        return packed.map(lambda b: np.frombuffer(b, dtype=np.int64))
+    def unpack(batches):
+        for batch in batches:
+            for packed in batch.column("shingles"):
+                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(packed.as_buffer(), dtype=np.int64))], ["shingle"])
 
-    often = (sets.select(F.explode(unpack("shingles")).alias("shingle")).groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
+    often = (sets.select("shingles").mapInArrow(unpack, "shingle long").groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
              .filter(F.col("n") > FREQUENT).orderBy(F.desc("n"), "shingle").limit(MOST_FREQUENT).toPandas().sort_values("shingle"))
     index = stored(index_prefixes(sets, often["shingle"].to_numpy(), often["n"].to_numpy(), percent), "index")
 
