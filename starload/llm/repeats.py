@@ -32,19 +32,25 @@ GRAM = 80
 _powers = Powers()
 
 
-def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
-    """Hash of every ``width``-byte string of ``data``, by its start."""
-    up, down = _powers.upto(len(data))
+def running_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Running polynomial hash of ``data``, and the factors that move a difference of two sums to a common start."""
+    up, down = _powers.upto(len(data) + 1)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(BYTE_CODE[data] * up, out=sums[1:])
-    return mix((sums[width:] - sums[:-width]) * down[:len(data) - width + 1])
+    np.cumsum(BYTE_CODE[data] * up[:-1], out=sums[1:])
+    return sums, down
+
+
+def window_hashes(sums: np.ndarray, down: np.ndarray, width: int) -> np.ndarray:
+    """Hash of every ``width``-byte string, by its start."""
+    return mix((sums[width:] - sums[:-width]) * down[:len(sums) - width])
 
 
 def regions(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """First and last window start, anchor position, anchor hash and content hash of every region."""
     if len(data) < length:
         return (np.zeros(0, dtype=np.int64),) * 3 + (np.zeros(0, dtype=np.uint64),) * 2
-    grams = window_hashes(data, GRAM)
+    sums, down = running_sums(data)
+    grams = window_hashes(sums, down, GRAM)
     # The high bits order by hash; the low bits make the leftmost of equals the smallest.
     best = (grams >> np.uint64(32) << np.uint64(32)) | np.arange(len(grams), dtype=np.uint64)
     span, width = length - GRAM + 1, 1
@@ -56,9 +62,6 @@ def regions(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     first = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
     last = np.append(first[1:], len(anchor)) - 1
     anchor = anchor[first]
-    up, down = _powers.upto(len(data))
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(BYTE_CODE[data] * up, out=sums[1:])
     content = (sums[last + length] - sums[first]) * down[first]
     content = mix(content + mix((last - first).astype(np.uint64) << np.uint64(20) | (anchor - first).astype(np.uint64)))
     return first, last, anchor, grams[anchor], content
@@ -146,7 +149,7 @@ def find_repeats(docs: DataFrame, length: int = 400, batches: int = 4) -> DataFr
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         """For the different regions of one anchor, the runs of windows that another region has too."""
-        hashes = [window_hashes(np.frombuffer(c, dtype=np.uint8), length) for c in group["content"]]
+        hashes = [window_hashes(*running_sums(np.frombuffer(c, dtype=np.uint8)), length) for c in group["content"]]
         owner = np.repeat(np.arange(len(group)), [len(h) for h in hashes])
         place = np.concatenate([np.arange(len(h)) for h in hashes])
         _, inverse, n = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
@@ -159,6 +162,9 @@ def find_repeats(docs: DataFrame, length: int = 400, batches: int = 4) -> DataFr
 
     single = found.filter("content is not null").join(mixed, "anchor", "left_semi").dropDuplicates(["anchor", "region"])
     parts = single.select("anchor", "region", "content").groupBy("anchor").applyInPandas(compare, "region long, anchor long, low long, high long")
+    # Stored, so that the join below is not bound to the grouping by anchor and can split a frequent one.
+    parts.write.parquet(f"{folder}/parts")
+    parts = spark.read.parquet(f"{folder}/parts")
     partly = (found.drop("content").join(counts.filter("n = 1"), ["anchor", "region"], "left_semi").join(parts, ["anchor", "region"])
               .select("text_hash", (F.col("first") + F.col("low")).alias("first"), (F.col("first") + F.col("high")).alias("last")))
     return whole.union(partly).distinct().groupBy("text_hash").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("spans"))

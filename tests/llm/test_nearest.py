@@ -29,7 +29,7 @@ def test_orderings_alone_find_clusters_and_odd_rows_are_passed_over(spark):
     rng = np.random.default_rng(2)
     centres = rng.standard_normal((60, 16)) * 4
     rows = [(i, (centres[i % 60] + 0.1 * rng.standard_normal(16)).tolist()) for i in range(2400)]
-    rows = [(i, [1.0] * 16 if i % 3 == 1 else v) for i, v in rows]
+    rows = [(i, [10.0] * 16 if i % 3 == 1 else v) for i, v in rows]
     rows += [(9000, None), (9020, [0.0] * 16), (9040, [float("nan")] * 16), (9060, [None] * 16), (9080, []), (20, rows[20][1])]
     table = spark.createDataFrame([(*r, 0) for r in rows], "vec_id long, embedding array<float>, rank int")
     wanted = expected([(r.vec_id, r.embedding) for r in table.collect()])
