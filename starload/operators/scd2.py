@@ -125,7 +125,8 @@ def scd2_replay_timeline(dim: DataFrame, feed: DataFrame) -> DataFrame:
         F.col("_next").isNull().alias("is_current"),
         F.col("batch_date").alias("_from"), F.col("_next").alias("_closed"),
         F.lit(None).cast("timestamp_ntz").alias("_orig_end"), F.lit(None).cast("boolean").alias("_orig_current"))
-    first_change = inserts.groupBy("customer_id").agg(F.min("_as_of").alias("_closed_at"))
+    # From the keyed rows, which are checkpointed, so the feed is not classified a second time.
+    first_change = keyed.groupBy("customer_id").agg(F.min("_as_of").alias("_closed_at"))
     old_rows = _close_current(dim, first_change, keep_origin=True)
     return old_rows.unionByName(new_rows)
 

@@ -47,11 +47,11 @@ def customer_segments(fact: DataFrame, customers: DataFrame, calendar: DataFrame
         _score("recency_days", list(cuts["recency_days"]), higher_is_better=False).alias("r_score"),
         _score("rentals", list(cuts["rentals"])).alias("f_score"),
         _score("revenue", list(cuts["revenue"])).alias("m_score"))
-    r, f = F.col("r_score"), F.col("f_score")
-    segment = (F.when((r >= 4) & (f >= 4), "champions")
+    r, f, m = F.col("r_score"), F.col("f_score"), F.col("m_score")
+    segment = (F.when((r >= 4) & (f >= 4) & (m >= 4), "champions")
                .when((r >= 3) & (f >= 3), "loyal")
                .when((r >= 4) & (f <= 2), "new_or_occasional")
-               .when((r <= 2) & (f >= 4), "at_risk_high_value")
+               .when((r <= 2) & (m >= 4), "at_risk_high_value")
                .when((r <= 2) & (f >= 2), "at_risk")
                .otherwise("hibernating"))
     return scored.withColumn("segment", segment)

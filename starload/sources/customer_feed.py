@@ -17,6 +17,8 @@ from starload.schemas import CUSTOMER_FEED_LINE
 HEADER_LINE = "customer_id,name,email,phone"
 _FIELD = r'("(?:[^"]|"")*"|(?:[^,"][^,]*)?)'
 FOUR_FIELDS = "^" + ",".join([_FIELD] * 4) + "$"
+# The same with a possessive repeat inside quotes, which needs no stack however long the field is.
+LONG_FIELDS = FOUR_FIELDS.replace(')*"', ')*+"')
 FEED_FIELDS = ["customer_id", "name", "email", "phone"]
 
 # Labels of a parsed line, checked in this order.
@@ -39,8 +41,8 @@ def _raw_fields(line: Column) -> tuple[Column, list[Column]]:
     """
     quoted = line.contains('"')
     plain = F.split(line, ",", -1)
-    four = F.when(quoted, line.rlike(FOUR_FIELDS)).otherwise(F.size(plain) == 4)
-    raw = [F.when(quoted, F.regexp_extract(line, FOUR_FIELDS, i + 1)).otherwise(F.get(plain, i)) for i in range(4)]
+    four = F.when(quoted, line.rlike(LONG_FIELDS)).otherwise(F.size(plain) == 4)
+    raw = [F.when(quoted, F.regexp_extract(line, LONG_FIELDS, i + 1)).otherwise(F.get(plain, i)) for i in range(4)]
     return four, raw
 
 

@@ -3,12 +3,13 @@
 import datetime as dt
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from starload import jobs
 from starload.plans import facts
-from starload.plans.daily_load import LoadInputs, batch_days, run_daily_load
-from starload.plans.warehouse import DimensionStore, OlderBatchError
+from starload.plans.daily_load import LoadInputs, batch_days, rerun_day, run_daily_load
+from starload.plans.warehouse import DimensionStore, FactStore, OlderBatchError
 from starload.schemas import FACT_COLUMNS
 from starload.session import work_dir
 from starload.sources.tables import Tables
@@ -63,10 +64,8 @@ def test_rerunning_days_changes_nothing(spark):
     store = run_daily_load(spark, inputs, wh)
     assert sorted(tuple(r) for r in store.read().collect()) == first
     days = batch_days(inputs)
-    # Forget one day's commit and load it again: its partition is replaced, not doubled.
-    from starload.plans.warehouse import _FACT_LOG
-    log = [(d, n) for d, n in store.committed().items() if d != days[3]]
-    spark.createDataFrame(log, _FACT_LOG).write.mode("overwrite").parquet(f"{wh}/committed")
+    # Withdraw some days' commits and load them again: their partitions are replaced, not doubled.
+    store.withdraw(days[-3])
     again = run_daily_load(spark, inputs, wh)
     assert sorted(tuple(r) for r in again.read().collect()) == first
 
@@ -94,3 +93,24 @@ def test_literal_load_appends_and_multiplies(spark):
     literal = jobs.daily_rental_load_literal(spark, root).count()
     fixed = jobs.daily_rental_load(spark, root).count()
     assert literal > fixed
+
+
+def test_late_and_corrected_days_are_taken_in(spark):
+    root = data_root("sf0.001")
+    inputs = _inputs(spark, root)
+    days = batch_days(inputs)[:5]
+    right = work_dir(spark, "in_order")
+    expected = sorted(map(tuple, run_daily_load(spark, inputs, right, days).read().collect()), key=repr)
+    wrong = F.when(F.col("batch_date") == F.lit(days[3]), F.col("amount") * 10).otherwise(F.col("amount"))
+    faulty = LoadInputs(**{**inputs.__dict__, "rental_records": inputs.rental_records.withColumn("amount", wrong)})
+    wh = work_dir(spark, "late")
+    run_daily_load(spark, faulty, wh, [d for d in days if d != days[1]])
+    with pytest.raises(OlderBatchError):
+        run_daily_load(spark, inputs, wh, days)
+    assert days[1] not in FactStore(spark, wh).committed()
+    for day in (days[3], days[1], days[1]):
+        store = rerun_day(spark, inputs, wh, day)
+    assert sorted(map(tuple, store.read().collect()), key=repr) == expected
+    assert store.committed() == FactStore(spark, right).committed()
+    dims = [sorted(map(tuple, DimensionStore(spark, f"{w}/customer_dim").read().collect()), key=repr) for w in (wh, right)]
+    assert dims[0] == dims[1]

@@ -79,3 +79,11 @@ def test_empty_and_truncated_day_files(spark):
     assert build_rentals_fact(raw, dims).count() == 0
     counts = load_row_counts(raw, dims).collect()
     assert sum(r.rows_read for r in counts) == len(rows) and sum(r.rows_loaded for r in counts) == 0
+
+
+def test_very_long_quoted_field_parses(spark):
+    # A made-up name.
+    line = '"C1","' + 'a,""b' * 25000 + '",x@example.com,'
+    df = spark.createDataFrame([(None, 1, line)], "batch_date date, line_no int, line string")
+    row = parse_customer_lines(df).first()
+    assert row.status == "ok" and row.name == 'a,"b' * 25000
