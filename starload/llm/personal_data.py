@@ -163,6 +163,10 @@ def find_personal_data(docs: DataFrame, certainty: float = 0.95) -> DataFrame:
     return some.select("doc_id", "base", F.array_sort(F.array_distinct(F.concat("base", added))).alias("spans"))
 
 
+def count_of(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def printed(spans: Column) -> Column:
     """``kind:start:end``, joined by commas."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")

@@ -72,7 +72,7 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     """Count and locate e-mail addresses, IP addresses, card and telephone numbers in every document."""
     found = personal_data.find_personal_data(scan_table(spark, root, "documents"))
-    counts = [F.size(F.filter("base", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    counts = [personal_data.count_of(F.col("base"), kind).alias(f"n_{kind}") for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(personal_data.printed(F.col("base")), 256).alias("base_sha256"),
                         personal_data.printed(F.col("spans")).alias("spans"))
 

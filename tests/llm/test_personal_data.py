@@ -1,7 +1,9 @@
+import hashlib
 import os
 import re
 
 from starload.llm import personal_data as pd_
+from starload.llm.queries import personal_data_spans
 
 PLAIN = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
          "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
@@ -39,6 +41,16 @@ def test_base_spans_equal_plain_patterns(spark):
             assert set(map(tuple, r.base)) <= set(map(tuple, r.spans))
 
 
+def test_report_counts_and_prints_spans(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    texts = sorted(str(r.text or "") for r in spark.read.parquet(f"{folder}/documents.parquet").collect())
+    rows = personal_data_spans(spark, folder).collect()
+    wanted = [expected(t) for t in texts]
+    assert [sum(r[f"n_{k}"] for r in rows) for k in pd_.KINDS] == [sum(s[3] == k for w in wanted for s in w) for k in pd_.KINDS]
+    digests = [hashlib.sha256(",".join(f"{k}:{a}:{b}" for a, _, b, k in w).encode()).hexdigest() for w in wanted]
+    assert sorted(r.base_sha256 for r in rows) == sorted(digests)
+
+
 def test_very_long_texts(spark):
     texts = ["a" * 50000 + "@" + "b." * 50000 + "c", "1" * 200000, "+1" + " " * 100000]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
