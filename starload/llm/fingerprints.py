@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.llm.shingles import mix
+from starload.llm.texts import bound_batches
 
 WINDOW = 64
 VOTES = 16
@@ -29,6 +30,8 @@ HASHES = 5
 
 def pair_costs(docs: DataFrame) -> np.ndarray:
     """Information in 1/256 bits of a byte after another, from the byte pairs of all texts."""
+    bound_batches(docs.sparkSession)
+
     def count_pairs(batches):
         counts = np.zeros(1 << 16, dtype=np.int64)
         for batch in batches:

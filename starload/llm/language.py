@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starload.llm.texts import bound_batches
+
 UNKNOWN = "und"
 BUCKETS = 1 << 15
 #: Bytes that are not letters become spaces; bytes of other scripts and accents are kept.
@@ -93,6 +95,7 @@ def train(labelled: DataFrame, per_language: int = 5000) -> LanguageModel:
     At most about ``per_language`` texts of each language are used, picked by the hash of their
     text; the n-gram counts of all languages together stay small enough for the Spark driver.
     """
+    bound_batches(labelled.sparkSession)
     rows = labelled.select("text", "lang").dropna()
     sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     languages = sorted(sizes)

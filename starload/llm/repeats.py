@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from starload.llm.bloom import KeyFilter
 from starload.llm.shingles import BYTE_CODE, Powers, mix
-from starload.llm.texts import pieces
+from starload.llm.texts import bound_batches, pieces
 from starload.session import work_dir
 
 GRAM = 80
@@ -103,6 +103,7 @@ class IndexFamily:
 def find_repeats(docs: DataFrame, length: int = 400, batches: int = 4) -> DataFrame:
     """text_hash, spans: for every text with repeated bytes, the repeated window starts as arrays of (first, last)."""
     spark = docs.sparkSession
+    bound_batches(spark)
     folder = work_dir(spark, "repeats")
     texts = docs.select(F.xxhash64("text").alias("text_hash"), "text").filter(F.octet_length("text") >= length)
 

@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from starload.llm.bloom import KeyFilter
 from starload.llm.components import connected_components
 from starload.llm.shingles import mix, shingle_hashes
-from starload.llm.texts import pieces
+from starload.llm.texts import bound_batches, pieces
 from starload.session import ensure_checkpoint_dir, work_dir
 
 #: Shingles in more sets than this come last in the index order.
@@ -188,6 +188,7 @@ def jaccard_components(docs: DataFrame, percent: int = 75, width: int = 5) -> Da
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
+    bound_batches(spark)
     folder = work_dir(spark, "set_join")
 
     def stored(df: DataFrame, name: str) -> DataFrame:

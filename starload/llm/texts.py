@@ -6,10 +6,20 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+def bound_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Let Spark send Python workers at most ``rows`` rows at once in this session.
+
+    Spark's default of 10,000 suits numbers; with long texts it fills a worker's memory.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= rows:
+        spark.conf.set(key, str(rows))
+
+
 def pieces(batch: pa.RecordBatch, column: str, size: int) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each piece has about ``size`` bytes of text, or one longer text."""
     lengths = pa.compute.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
@@ -26,6 +36,7 @@ def with_text_columns(df: DataFrame, column: str, schema: str, start: Callable[[
     ``start()`` is called once per task. What it returns gets a list of texts (with nulls) and gives
     one list of values per new column. All columns of ``df`` are carried along; the new names must be free.
     """
+    bound_batches(df.sparkSession)
     added = T.StructType.fromDDL(schema)
     kinds = {"string": pa.string(), "binary": pa.binary(), "double": pa.float64(), "bigint": pa.int64(), "boolean": pa.bool_()}
     types = [kinds[f.dataType.simpleString()] for f in added]
