@@ -8,7 +8,8 @@ Batches of documents get sorted indexes of (anchor content, region content, coun
 merge-scanned against the existing levels for anchors that occur again, then becomes a level itself;
 two levels of equal rank merge into one of the next. Only regions at anchors that occur again are read
 a second time: a region with an equal elsewhere is repeated whole, and regions that share just
-their anchor are compared window by window.
+their anchor are compared window by window, many anchors at a time. An anchor with very many different
+regions is not brought together: its windows are counted as rows of their own.
 
 Texts are UTF-8 bytes; a null text counts as empty. Contents are told apart by 64-bit hashes.
 """
@@ -20,7 +21,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.llm.bloom import KeyFilter
@@ -29,6 +30,8 @@ from starload.llm.texts import bound_batches, pieces
 from starload.session import work_dir
 
 GRAM = 80
+#: Different regions that are compared in one group; an anchor with more has its windows counted as rows.
+TOGETHER = 1000
 _powers = Powers()
 
 
@@ -67,6 +70,17 @@ def regions(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     return first, last, anchor, grams[anchor], content
 
 
+def region_windows(contents: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every ``length``-byte window of some regions: the region's number, the start in it, and the hash."""
+    sizes = np.array([len(c) for c in contents], dtype=np.int64)
+    held = sizes - length + 1
+    owner = np.repeat(np.arange(len(sizes)), held)
+    place = np.arange(len(owner)) - np.repeat(np.cumsum(held) - held, held)
+    sums, down = running_sums(np.frombuffer(b"".join(contents), dtype=np.uint8))
+    at = (np.cumsum(sizes) - sizes)[owner] + place
+    return owner, place, mix((sums[at + length] - sums[at]) * down[at])
+
+
 def text_bytes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-8", "replace"), dtype=np.uint8)
 
@@ -100,7 +114,42 @@ class IndexFamily:
         return self.spark.read.parquet(path)
 
 
-def find_repeats(docs: DataFrame, length: int = 400, batches: int = 4) -> DataFrame:
+def shared_windows(single: DataFrame, kinds: DataFrame, length: int, together: int) -> DataFrame:
+    """anchor, region, low, high: runs of windows that a region shares with another region of its anchor.
+
+    ``single`` has each region's content once; ``kinds`` has the number of different regions of each anchor.
+    """
+    total = kinds.filter(F.col("kinds") <= together).agg(F.sum("kinds")).first()[0] or 0
+    counted = single.join(kinds, "anchor")
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        # Equal windows have equal anchors, so regions of several anchors can be looked at together.
+        owner, place, hashes = region_windows(list(group["content"]), length)
+        _, inverse, n = np.unique(hashes, return_inverse=True, return_counts=True)
+        twice = np.flatnonzero(n[inverse] > 1)
+        at = np.flatnonzero((np.diff(twice, prepend=-2) != 1) | (np.diff(owner[twice], prepend=-1) != 0))
+        rows, ends = owner[twice[at]], np.append(at[1:], len(twice))[:len(at)] - 1
+        return pd.DataFrame({"anchor": group["anchor"].to_numpy()[rows], "region": group["region"].to_numpy()[rows],
+                             "low": place[twice[at]], "high": place[twice[ends]]})
+
+    def spread(arrow_batches):
+        for batch in arrow_batches:
+            owner, place, hashes = region_windows(batch.column("content").to_pylist(), length)
+            yield pa.RecordBatch.from_arrays([batch.column("anchor").take(pa.array(owner)), batch.column("region").take(pa.array(owner)),
+                                              pa.array(place), pa.array(hashes.view(np.int64))], ["anchor", "region", "place", "window"])
+
+    few = (counted.filter(F.col("kinds") <= together).withColumn("bucket", F.pmod(F.xxhash64("anchor"), F.lit(total // together + 1)))
+           .select("bucket", "anchor", "region", "content").groupBy("bucket").applyInPandas(compare, "anchor long, region long, low long, high long"))
+    windows = (counted.filter(F.col("kinds") > together).select("anchor", "region", "content")
+               .mapInArrow(spread, "anchor long, region long, place long, window long"))
+    again = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    in_region = Window.partitionBy("anchor", "region").orderBy("place")
+    many = (windows.join(again, "window", "left_semi").withColumn("run", F.col("place") - F.row_number().over(in_region))
+            .groupBy("anchor", "region", "run").agg(F.min("place").alias("low"), F.max("place").alias("high")).drop("run"))
+    return few.union(many)
+
+
+def find_repeats(docs: DataFrame, length: int = 400, batches: int = 4, together: int = TOGETHER) -> DataFrame:
     """text_hash, spans: for every text with repeated bytes, the repeated window starts as arrays of (first, last)."""
     spark = docs.sparkSession
     bound_batches(spark)
@@ -124,45 +173,35 @@ def find_repeats(docs: DataFrame, length: int = 400, batches: int = 4) -> DataFr
     counts = reduce(DataFrame.union, [level for _, level in family.levels]).join(again, "anchor", "left_semi")
     counts.groupBy("anchor", "region").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/counts")
     counts = spark.read.parquet(f"{folder}/counts")
-    mixed = counts.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1").select("anchor")
+    mixed = counts.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1")
     some = KeyFilter.of(again.select(F.col("anchor").alias("h")))
     several = KeyFilter.of(mixed.select(F.col("anchor").alias("h")))
 
     def reread(arrow_batches):
         for batch in arrow_batches:
             for piece in pieces(batch, "text", 4_000_000):
-                rows = []
-                for key, text in zip(piece.column("text_hash").to_pylist(), piece.column("text").to_pylist()):
-                    data = text_bytes(text)
-                    first, last, anchor, gram, content = regions(data, length)
-                    gram = gram.view(np.int64)
-                    fine = several.accepts(gram)
-                    for i in np.flatnonzero(some.accepts(gram)).tolist():
-                        rows.append((key, int(gram[i]), int(content[i].view(np.int64)), int(first[i]), int(last[i]), int(anchor[i] - first[i]),
-                                     data[first[i]:last[i] + length].tobytes() if fine[i] else None))
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 7, kinds)], names)
+                texts_in = [text_bytes(t) for t in piece.column("text").to_pylist()]
+                found = [regions(data, length) for data in texts_in]
+                owner = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
+                first, last, anchor, gram, content = (np.concatenate(c) for c in zip(*found))
+                kept = np.flatnonzero(some.accepts(gram.view(np.int64)))
+                owner, first, last, anchor, gram, content = (c[kept] for c in (owner, first, last, anchor, gram, content))
+                # Bytes are needed once for each region that has to be compared with others.
+                shown = np.zeros(len(kept), dtype=bool)
+                shown[np.unique(content, return_index=True)[1]] = True
+                shown &= several.accepts(gram.view(np.int64))
+                held = [texts_in[o][a:b + length].tobytes() if s else None for o, a, b, s in zip(owner, first, last, shown)]
+                keys = piece.column("text_hash").to_numpy()[owner]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, (keys, gram.view(np.int64), content.view(np.int64), first, last, anchor - first)),
+                                                  pa.array(held, pa.binary())], names)
 
     names = ["text_hash", "anchor", "region", "first", "last", "lead", "content"]
-    kinds = [pa.int64()] * 6 + [pa.binary()]
     texts.mapInArrow(reread, "text_hash long, anchor long, region long, first long, last long, lead long, content binary").write.parquet(f"{folder}/regions")
     found = spark.read.parquet(f"{folder}/regions")
     whole = found.join(counts.filter("n > 1"), ["anchor", "region"], "left_semi").select("text_hash", "first", "last")
 
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        """For the different regions of one anchor, the runs of windows that another region has too."""
-        hashes = [window_hashes(*running_sums(np.frombuffer(c, dtype=np.uint8)), length) for c in group["content"]]
-        owner = np.repeat(np.arange(len(group)), [len(h) for h in hashes])
-        place = np.concatenate([np.arange(len(h)) for h in hashes])
-        _, inverse, n = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
-        twice = np.flatnonzero(n[inverse] > 1)
-        starts = np.append(True, np.diff(twice) != 1) | np.append(True, np.diff(owner[twice]) != 0) if len(twice) else np.zeros(0, dtype=bool)
-        at = np.flatnonzero(starts)
-        ends = np.append(at[1:], len(twice))[:len(at)] - 1
-        return pd.DataFrame({"region": group["region"].to_numpy()[owner[twice[at]]], "anchor": group["anchor"].iloc[0],
-                             "low": place[twice[at]], "high": place[twice[ends]]})
-
-    single = found.filter("content is not null").join(mixed, "anchor", "left_semi").dropDuplicates(["anchor", "region"])
-    parts = single.select("anchor", "region", "content").groupBy("anchor").applyInPandas(compare, "region long, anchor long, low long, high long")
+    single = found.filter("content is not null").select("anchor", "region", "content").dropDuplicates(["anchor", "region"])
+    parts = shared_windows(single, mixed, length, together)
     # Stored, so that the join below is not bound to the grouping by anchor and can split a frequent one.
     parts.write.parquet(f"{folder}/parts")
     parts = spark.read.parquet(f"{folder}/parts")
@@ -171,12 +210,12 @@ def find_repeats(docs: DataFrame, length: int = 400, batches: int = 4) -> DataFr
     return whole.union(partly).distinct().groupBy("text_hash").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("spans"))
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, batches: int = 4) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, batches: int = 4, together: int = TOGETHER) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans and kept (binary) for every row of ``docs`` (doc_id, text; others are ignored).
 
     Every byte is removed that a ``length``-byte string covers which also starts anywhere else, in the same text or another.
     """
-    spans = find_repeats(docs, length, batches)
+    spans = find_repeats(docs, length, batches, together)
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_hash", F.xxhash64("text"))
 
     def cut(arrow_batches):

@@ -19,9 +19,9 @@ def expected(rows, length=400):
                    for r, d, g in zip(rows, data, gone)), key=str)
 
 
-def got(spark, rows):
+def got(spark, rows, **options):
     docs = spark.createDataFrame([(*r, 3, 4) for r in rows], "doc_id long, text string, first int, anchor int")
-    return sorted(((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in repeats.remove_repeats(docs).collect()), key=str)
+    return sorted(((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in repeats.remove_repeats(docs, **options).collect()), key=str)
 
 
 def test_documents_lose_what_repeats(spark):
@@ -39,4 +39,5 @@ def test_odd_rows(spark):
     texts += [passage[200:650], passage[:450] + "X" + passage[450:], "ab" * 900, "z" * 401, "z" * 400, None, "", "é", fresh(500)] + [texts[0]] * 2
     rows = [(i // 2 if i % 7 else None, t) for i, t in enumerate(texts)]
     assert got(spark, rows) == expected(rows)
+    assert got(spark, rows, together=1) == expected(rows)
     assert got(spark, []) == []
