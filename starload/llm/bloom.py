@@ -32,20 +32,21 @@ class KeyFilter:
     def of(keys: DataFrame, bits_per_key: int = 10, max_bytes: int = 32 << 20, salt: int = 0, count: int | None = None) -> KeyFilter:
         """Filter over ``keys`` (h long). Beyond ``max_bytes`` it stays that large and accepts more."""
         count = keys.count() if count is None else count
-        size = min(max(8, -(-count * bits_per_key // 8)), max_bytes)
+        size = min(max(8, -(-count * bits_per_key // 64) * 8), max_bytes)
 
-        def set_bytes(batches):
+        def set_words(batches):
             packed = np.zeros(size, dtype=np.uint8)
             for batch in batches:
                 spots = bit_positions(batch["h"].to_numpy(), 8 * size, salt).ravel()
                 np.bitwise_or.at(packed, spots >> np.uint64(3), np.uint8(1) << (spots & np.uint64(7)).astype(np.uint8))
-            at = np.flatnonzero(packed)
-            yield pd.DataFrame({"at": at, "byte": packed[at].astype(np.int32)})
-
-        rows = keys.select("h").mapInPandas(set_bytes, "at long, byte int").groupBy("at").agg(F.bit_or("byte").alias("byte")).toPandas()
-        out = np.zeros(size, dtype=np.uint8)
-        out[rows["at"]] = rows["byte"]
-        return KeyFilter(out, salt)
+            words = packed.view(np.int64)
+            at = np.flatnonzero(words)
+            yield pd.DataFrame({"at": at, "word": words[at]})
+
+        rows = keys.select("h").mapInPandas(set_words, "at long, word long").groupBy("at").agg(F.bit_or("word").alias("word")).toPandas()
+        out = np.zeros(size // 8, dtype=np.int64)
+        out[rows["at"]] = rows["word"]
+        return KeyFilter(out.view(np.uint8), salt)
 
     def accepts(self, hashes: np.ndarray) -> np.ndarray:
         spots = bit_positions(hashes, 8 * len(self.packed), self.salt)
