@@ -200,9 +200,11 @@ def rental_rejects(spark: SparkSession, root: str) -> DataFrame:
     from starload.session import work_dir
     t = _t(spark, root)
     target = work_dir(spark, "quarantine") + "/rental_rejects"
-    facts.rental_rejects(t.rental_records, _dims(t)).write.mode("overwrite").partitionBy("batch_date").parquet(target)
-    return spark.read.parquet(target).select("rental_id", "customer_id", "batch_date", "received_at", "reason",
-                                             "missing_keys")
+    rejects = facts.rental_rejects(t.rental_records, _dims(t))
+    rejects.write.mode("overwrite").partitionBy("batch_date").parquet(target)
+    # With a schema, a quarantine without any file reads as empty.
+    return spark.read.schema(rejects.schema).parquet(target).select("rental_id", "customer_id", "batch_date", "received_at",
+                                                                    "reason", "missing_keys")
 
 
 # Raw-rental audits ---------------------------------------------------------------------------
@@ -403,10 +405,11 @@ def loaded_fact_dedup(spark: SparkSession, root: str) -> DataFrame:
     fact = _t(spark, root).loaded_rentals
     target = work_dir(spark, "loaded_fact_dedup") + "/rentals_fact"
     write_fact(fact, target)
-    counted = quality.loaded_fact_dedup(fact).cache()
-    affected = counted.filter(F.col("copies") > 1).select("batch_date").distinct()
-    write_fact(counted.join(affected, "batch_date", "left_semi").drop("copies"), target)
-    return counted
+    # Row hashes find the days; two different rows with one hash would only rewrite a day needlessly.
+    repeated = fact.groupBy("batch_date", F.xxhash64(*fact.columns).alias("row")).agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    affected = fact.join(repeated.select("batch_date").distinct(), "batch_date", "left_semi")
+    write_fact(quality.loaded_fact_dedup(affected).drop("copies"), target)
+    return quality.loaded_fact_dedup(fact)
 
 
 def daily_batch_scan(spark: SparkSession, root: str) -> DataFrame:

@@ -62,9 +62,9 @@ def location_name_reconcile(raw: DataFrame, locations: DataFrame, max_distance:
     """For each unmatched rental location name, the nearest dimension location by edit distance.
 
     Names are folded (NFKD, no combining marks or apostrophes, lower case, trimmed, single
-    spaces). Two folded names within ``max_distance`` edits differ in length by at most that
-    much, so candidates meet dimension names through an equi-join on length (each candidate
-    expanded to the 2 * max_distance + 1 lengths it can match) rather than a cross product.
+    spaces). Dimension names are cut into ``max_distance`` + 1 pieces. So many edits leave one piece
+    whole and shift it by at most ``max_distance`` places, so names meet through an equi-join on
+    length, piece number and piece text.
     """
     per_row = raw.select(F.array_distinct(F.array_compact(F.array(
         F.col("rental_location.pickup_location"), F.col("rental_location.dropoff_location")))).alias("names"))
@@ -72,11 +72,21 @@ def location_name_reconcile(raw: DataFrame, locations: DataFrame, max_distance:
         .groupBy("location_name").agg(F.count(F.lit(1)).alias("rows"))
     cand = (named.join(locations.select("location_name"), "location_name", "left_anti")
             .withColumn("_fold", fold_location_name(F.col("location_name"))))
+
+    def explode_range(df: DataFrame, name: str, low, high) -> DataFrame:
+        return df.withColumn(name, F.explode(F.sequence(low, high)))
+
+    start, end = (F.floor(F.col("_len") * (F.col("_piece") + i) / (max_distance + 1)).cast("int") for i in (0, 1))
+    most = F.lit(max_distance)
     dim = (locations.select("location_key", fold_location_name(F.col("location_name")).alias("_dfold"))
            .withColumn("_len", F.length("_dfold")))
-    probes = cand.withColumn("_len", F.explode(F.sequence(F.length("_fold") - max_distance,
-                                                          F.length("_fold") + max_distance)))
-    pairs = (probes.join(dim, "_len")
+    dim = explode_range(dim, "_piece", F.lit(0), most).withColumn("_text", F.substring("_dfold", start + 1, end - start))
+    probes = explode_range(cand, "_len", F.greatest(F.length("_fold") - most, F.lit(0)), F.length("_fold") + most)
+    probes = explode_range(explode_range(probes, "_piece", F.lit(0), most), "_shift", -most, most)
+    probes = (probes.filter(start + F.col("_shift") >= 0)
+              .withColumn("_text", F.substring("_fold", start + F.col("_shift") + 1, end - start)))
+    pairs = (probes.join(dim, ["_len", "_piece", "_text"])
+             .select("location_name", "_fold", "location_key", "_dfold").distinct()
              .withColumn("_dist", F.levenshtein("_fold", "_dfold", max_distance))
              .filter(F.col("_dist") >= 0))
     best = pairs.groupBy("location_name").agg(

@@ -45,20 +45,32 @@ class Tables:
         raise AttributeError(name)
 
 
-def write_fact(df: DataFrame, target: str, replace_batch: bool = True) -> None:
+FILE_FORMATS = ("parquet", "orc", "json", "csv")
+
+
+def write_fact(df: DataFrame, target: str, replace_batch: bool = True, format: str = "parquet",
+               options: dict[str, str] | None = None) -> None:
     """Store fact rows partitioned by ``batch_date``.
 
     With ``replace_batch`` each written batch replaces that batch's partition and leaves
     other batches alone (re-running a day gives one copy); otherwise rows are appended.
     A write with no rows leaves existing partitions in place.
+
+    For formats other than files (for example ``jdbc``), ``target`` names the table. Spark can
+    only append there, so ``replace_batch`` is refused.
     """
+    if format not in FILE_FORMATS:
+        if replace_batch:
+            raise ValueError(f"{format} cannot replace a batch; append with replace_batch=False")
+        df.select(*FACT_COLUMNS).write.format(format).options(**{"dbtable": target, **(options or {})}).mode("append").save()
+        return
     mode = "overwrite" if replace_batch else "append"
     # Rebalance on the partition column so each batch day is written as few, advisory-sized files.
     (df.select(*FACT_COLUMNS).hint("rebalance", "batch_date")
-       .write.mode(mode)
+       .write.mode(mode).format(format).options(**(options or {}))
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy("batch_date")
-       .parquet(target))
+       .save(target))
 
 
 def read_fact(spark: SparkSession, target: str) -> DataFrame:

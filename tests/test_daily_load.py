@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starload import jobs
 from starload.plans import facts
-from starload.plans.daily_load import LoadInputs, batch_days, rerun_day, run_daily_load
+from starload.plans.daily_load import LoadInputs, batch_days, load_day_files, rerun_day, run_daily_load
 from starload.plans.warehouse import DimensionStore, FactStore, OlderBatchError
 from starload.schemas import FACT_COLUMNS
 from starload.session import work_dir
@@ -95,6 +95,27 @@ def test_literal_load_appends_and_multiplies(spark):
     assert literal > fixed
 
 
+def test_day_files_load_as_the_tables_do(spark, tmp_path):
+    root = data_root("sf0.001")
+    inputs = _inputs(spark, root)
+    days = batch_days(inputs)[:2]
+    for day in days:
+        of_day = F.col("batch_date") == F.lit(day)
+        rentals = inputs.rental_records.filter(of_day).drop("batch_date", "received_at")
+        (tmp_path / f"car_rental_{day:%Y%m%d}.json").write_text(f"[{','.join(rentals.toJSON().collect())}]")
+        lines = inputs.customer_feed.filter(of_day).orderBy("line_no").collect()
+        (tmp_path / f"customers_{day:%Y%m%d}.csv").write_text("".join(f"{r.line}\n" for r in lines))
+    expected = run_daily_load(spark, inputs, work_dir(spark, "from_tables"), days)
+    dims = facts.Dimensions(locations=inputs.locations, cars=inputs.cars, calendar=inputs.calendar,
+                            customers=inputs.customer_versions)
+    wh = work_dir(spark, "from_files")
+    load_day_files(spark, str(tmp_path), wh, f"{days[0]:%Y%m%d}", dims)
+    load_day_files(spark, str(tmp_path), wh, "NA", dims, run_date=days[1])
+    got = load_day_files(spark, str(tmp_path), wh, f"{days[0]:%Y%m%d}", dims)
+    assert got.committed() == expected.committed()
+    assert sorted(map(tuple, got.read().collect()), key=repr) == sorted(map(tuple, expected.read().collect()), key=repr)
+
+
 def test_late_and_corrected_days_are_taken_in(spark):
     root = data_root("sf0.001")
     inputs = _inputs(spark, root)
