@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HASHES = 6
+#: A filter is a row of parts of this many bytes. All bits of a key lie in one part, so each part is built by one task.
+PART_BYTES = 4096
 
 
 def bit_positions(hashes: np.ndarray, bits: int, salt: int) -> np.ndarray:
@@ -25,32 +27,36 @@ def bit_positions(hashes: np.ndarray, bits: int, salt: int) -> np.ndarray:
 class KeyFilter:
     """Accepts every key it was built from, and few others."""
 
-    packed: np.ndarray
+    parts: np.ndarray
     salt: int = 0
 
     @staticmethod
     def of(keys: DataFrame, bits_per_key: int = 10, max_bytes: int = 32 << 20, salt: int = 0, count: int | None = None) -> KeyFilter:
         """Filter over ``keys`` (h long). Beyond ``max_bytes`` it stays that large and accepts more."""
         count = keys.count() if count is None else count
-        size = min(max(8, -(-count * bits_per_key // 64) * 8), max_bytes)
+        width = min(PART_BYTES, max_bytes, max(8, -(-count * bits_per_key // 8)))
+        parts = max(1, min(-(-count * bits_per_key // (8 * width)), max_bytes // width))
 
-        def set_words(batches):
-            packed = np.zeros(size, dtype=np.uint8)
+        def set_bits(batches):
+            held = {}
             for batch in batches:
-                spots = bit_positions(batch["h"].to_numpy(), 8 * size, salt).ravel()
-                np.bitwise_or.at(packed, spots >> np.uint64(3), np.uint8(1) << (spots & np.uint64(7)).astype(np.uint8))
-            words = packed.view(np.int64)
-            at = np.flatnonzero(words)
-            yield pd.DataFrame({"at": at, "word": words[at]})
+                for part, hashes in batch.groupby("part")["h"]:
+                    spots = bit_positions(hashes.to_numpy(), 8 * width, salt).ravel()
+                    bits = held.setdefault(part, np.zeros(width, dtype=np.uint8))
+                    np.bitwise_or.at(bits, spots >> np.uint64(3), np.uint8(1) << (spots & np.uint64(7)).astype(np.uint8))
+            yield pd.DataFrame({"part": list(held), "bits": [bits.tobytes() for bits in held.values()]})
 
-        rows = keys.select("h").mapInPandas(set_words, "at long, word long").groupBy("at").agg(F.bit_or("word").alias("word")).toPandas()
-        out = np.zeros(size // 8, dtype=np.int64)
-        out[rows["at"]] = rows["word"]
-        return KeyFilter(out.view(np.uint8), salt)
+        dealt = keys.select("h", F.pmod("h", F.lit(parts)).alias("part")).repartition("part")
+        out = np.zeros((parts, width), dtype=np.uint8)
+        for part, bits in dealt.mapInPandas(set_bits, "part long, bits binary").collect():
+            out[part] = np.frombuffer(bits, dtype=np.uint8)
+        return KeyFilter(out, salt)
 
     def accepts(self, hashes: np.ndarray) -> np.ndarray:
-        spots = bit_positions(hashes, 8 * len(self.packed), self.salt)
-        return ((self.packed[spots >> np.uint64(3)] >> (spots & np.uint64(7)).astype(np.uint8)) & 1).all(axis=1)
+        parts, width = self.parts.shape
+        spots = bit_positions(hashes, 8 * width, self.salt)
+        held = self.parts[(hashes % parts)[:, None], spots >> np.uint64(3)]
+        return ((held >> (spots & np.uint64(7)).astype(np.uint8)) & 1).all(axis=1)
 
     def may_contain(self, key_hash: Column) -> Column:
         @F.pandas_udf("boolean")
