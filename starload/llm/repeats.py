@@ -201,11 +201,12 @@ def find_repeats(docs: DataFrame, length: int = 400, batches: int = 4, together:
     whole = found.join(counts.filter("n > 1"), ["anchor", "region"], "left_semi").select("text_hash", "first", "last")
 
     single = found.filter("content is not null").select("anchor", "region", "content").dropDuplicates(["anchor", "region"])
-    parts = shared_windows(single, mixed, length, together)
-    # Stored, so that the join below is not bound to the grouping by anchor and can split a frequent one.
+    once = counts.filter("n = 1")
+    parts = shared_windows(single, mixed, length, together).join(once, ["anchor", "region"], "left_semi")
+    # Stored, so that the join below stands alone in its stage and a frequent region's rows can be split.
     parts.write.parquet(f"{folder}/parts")
     parts = spark.read.parquet(f"{folder}/parts")
-    partly = (found.drop("content").join(counts.filter("n = 1"), ["anchor", "region"], "left_semi").join(parts, ["anchor", "region"])
+    partly = (found.drop("content").join(parts, ["anchor", "region"])
               .select("text_hash", (F.col("first") + F.col("low")).alias("first"), (F.col("first") + F.col("high")).alias("last")))
     return whole.union(partly).distinct().groupBy("text_hash").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("spans"))
 
