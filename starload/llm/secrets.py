@@ -1,8 +1,10 @@
 """Find credentials in text and drop false positives with a random forest, with built-in functions only.
 
-Every long run of key characters with a digit in it is a finding. A random forest judges findings by
-length, changes between character classes, how much of them common words cover, whether they are part
-of a path or an address, and the words before them. It is trained on labelled findings.
+Every long run of key characters with a digit in it is a finding, and so is every value assigned to a
+secret's name, whatever its length and characters. A random forest judges findings by length, changes
+between character classes, how much of them common words cover, whether they are part of a path or an
+address, whether they stand for a value rather than being one, and the words before them. It is trained
+on labelled findings.
 
 Null texts count as empty. Without labelled findings of both kinds nothing is dropped as a false positive.
 """
@@ -21,16 +23,35 @@ from starload.llm.spans import matches, words_before
 from starload.session import work_dir
 
 FINDING = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{16,}+={0,2}"
+#: A secret's name up to its value: password=, "api_key": ", Authorization: Bearer.
+NAME = (r"(?:password|passwd|passphrase|pwd|secret|token|(?:api|access|private)[ ._-]?key|credentials?|authorization|bearer|(?<![a-z])(?:pass|auth))"
+        r"(?:[_-][\w-]{0,16}+|[0-9]++|key|value|hash|code)?+[\"']?+[ \t]*+(?::=|=>|[=:])[ \t]*+")
+ASSIGNMENT = rf"(?i){NAME}(?:(?:bearer|basic|token)[ \t]++)?+[\"']?+"
+#: A quoted value goes on to its closing quote. Others end at a space, a quote after them, a tag or the next assignment, without closing punctuation.
+VALUE = (r"(?:(?<=\")(?:[^\"\\\r\n]|\\.)++(?=\")|(?<=')(?:[^'\\\r\n]|\\.)++(?=')"
+         r"|(?:(?![)\]}>]*+[&,;][\"']?+[\w.-]{1,64}+[\"']?+[=:]|</)[.,;:)\]}>&]*+(?:[^\s.,;:)\]}>&\"']|[\"'](?=\w)))++)")
+ASSIGNED = rf"{ASSIGNMENT}(?!{NAME}){VALUE}"
+#: Stands for a value: empty literals, types, variables, calls, templates and blanked-out text.
+STAND_IN = (r"(?i)^(none|null|nil|true|false|undefined|str|string|bytes|text|required|optional|the|an?|is|your[_-]\w*|[*x.#_-]+|%[sd]"
+            r"|<[^>]*>?|\$?\{.*|\$\(.*|(?-i:\$[A-Z_]+)|[a-z_]++(?:\.[a-z_]++)*+(?:[(\[][\w.,\"'()\[\]]*)|[a-z_]++(?:\.[a-z_]++)++)$")
 SECRET_WORDS = r"(pass(word|wd|phrase)?|pwd|secret|token|api.?key|access.?key|auth|bearer|credential)"
 COMMON_WORDS = "the|and|for|with|that|this|user|name|file|data|test|example|page|index|image|home|http|www|com|html|sample|version"
+#: Before a plain word, these names are more often part of a sentence (The secret: practice).
+PROSE = r"(?<![a-z_-])(secret|token|pass|auth|bearer|credentials?):\s+$"
 MASK = "[SECRET]"
-FEATURES = ("length", "class_changes", "distinct", "letters", "dictionary", "in_path", "secret_word", "assigned")
+FEATURES = ("length", "class_changes", "distinct", "letters", "dictionary", "in_path", "secret_word", "assigned", "stands_in")
 
 
 def findings_in(text: Column) -> Column:
     """Array of start, end, value and the lower-cased text before each finding."""
-    found = matches(text, FINDING, text.rlike("[0-9]"))
-    return F.transform(found, lambda m: F.struct(m["start"], m["end"], m["value"], words_before(text, m["start"]).alias("before")))
+    def value_of(m: Column) -> Column:
+        value = F.regexp_replace(m["value"], f"^{ASSIGNMENT}", "")
+        return F.struct((m["end"] - F.length(value)).alias("start"), m["end"].alias("end"), value.alias("value"))
+
+    assigned = F.transform(matches(text, ASSIGNED, text.rlike(ASSIGNED)), value_of)
+    runs = matches(text, FINDING, text.rlike("[0-9]"))
+    others = F.filter(runs, lambda r: ~F.exists(assigned, lambda a: (a["start"] < r["end"]) & (r["start"] < a["end"])))
+    return F.transform(F.concat(assigned, others), lambda m: F.struct(m["start"], m["end"], m["value"], words_before(text, m["start"]).alias("before")))
 
 
 def with_features(findings: DataFrame) -> DataFrame:
@@ -46,15 +67,16 @@ def with_features(findings: DataFrame) -> DataFrame:
         "in_path": (before.rlike(r"(://|/|\\)[^\x20]*$") | (F.length(F.regexp_replace(value, "[^/]", "")) > 1)).cast("int"),
         "secret_word": before.rlike(SECRET_WORDS).cast("int"),
         "assigned": before.rlike(r"[=:]\s*[\"']?$").cast("int"),
+        "stands_in": (value.rlike(STAND_IN) | (value.rlike("^[A-Za-z][a-z]*$") & before.rlike(PROSE))).cast("int"),
     }
     return findings.withColumns({k: c.cast("double") for k, c in columns.items()})
 
 
 def evident_labels(findings: DataFrame) -> DataFrame:
-    """Label the findings that are beyond doubt: 1 for values assigned to a secret's name, 0 for plain numbers and paths."""
-    named = F.col("before").rlike(SECRET_WORDS + r"[a-z_]*[\"']?\s*[=:]\s*[\"']?$")
+    """Label the findings that are beyond doubt: 1 for values assigned to a secret's name, 0 for what stands for a value, plain numbers and paths."""
+    named = F.col("before").rlike(f"{ASSIGNMENT}$")
     harmless = ~F.col("value").rlike("[A-Za-z]") | ((F.col("in_path") == 1) & (F.col("secret_word") == 0))
-    return findings.withColumn("label", F.when(named, 1.0).when(harmless, 0.0)).filter("label is not null")
+    return findings.withColumn("label", F.when(F.col("stands_in") == 1, 0.0).when(named, 1.0).when(harmless, 0.0)).filter("label is not null")
 
 
 def judge(findings: DataFrame, labelled: DataFrame, most: int = 20000, seed: int = 11) -> DataFrame:
@@ -91,7 +113,7 @@ def redact(docs: DataFrame, least: float = 0.5) -> DataFrame:
     """``docs`` with every secret in the text replaced by a mask. Only documents with findings are shuffled."""
     secrets = (scan(docs).filter(F.col("score") >= least).distinct().groupBy("doc_id", "text_hash")
                .agg(F.reverse(F.array_sort(F.collect_list(F.struct("start", "end")))).alias("spans")))
-    suspect = F.coalesce(F.col("text").rlike("[0-9]") & F.col("text").rlike(FINDING), F.lit(False))
+    suspect = F.coalesce((F.col("text").rlike("[0-9]") & F.col("text").rlike(FINDING)) | F.col("text").rlike(ASSIGNED), F.lit(False))
     some = docs.filter(suspect).alias("d").withColumn("_hash", F.xxhash64("text"))
     joined = some.join(secrets.alias("s"), F.col("_hash").eqNullSafe(F.col("s.text_hash")) & F.col("d.doc_id").eqNullSafe(F.col("s.doc_id")), "left")
     masked = F.aggregate(F.coalesce("s.spans", F.array().cast("array<struct<start:int,end:int>>")), F.col("d.text"),

@@ -29,3 +29,22 @@ def test_odd_rows(spark):
     assert len(got) == 7 and sorted(t for t in got if t and "SECRET" in t)[:2] == ["token: [SECRET]"] * 2
     assert "9" * 100000 in got
     assert secrets.scan(docs.limit(0)).count() == 0
+
+
+# Credentials made up for the test.
+def test_values_assigned_to_a_secrets_name_are_found_whole(spark):
+    cases = {
+        "login password=hunter2024 now": "hunter2024", "password=p@ss!word1, user=bob": "p@ss!word1", "api_key: 'QwErTyUiOpAsDf'": "QwErTyUiOpAsDf",
+        'é {"DB_PASSWORD": "two words; one"}': "two words; one", "(pwd = sunshine).": "sunshine", "?token=ab9&page=2": "ab9",
+        "my_long_api_key_2_production=s3cr3t": "s3cr3t", "Authorization: Bearer ab.cd-9": "ab.cd-9", "password: token=x7y": "x7y",
+        "password = it's4me": "it's4me", "secret=$ecret": "$ecret",
+    }
+    numbers = [(100 + i, f"call {10 ** 17 + i} now") for i in range(20)]
+    harmless = ["author: Smith", "the secret: practice", "password = None", "token = self.next_token()", "password: ${DB_PASSWORD}", "max_tokens: many"]
+    rows = [*enumerate(cases), *numbers, *((200 + i, t) for i, t in enumerate(harmless))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    secret = {(r.doc_id, r.value) for r in secrets.scan(docs).filter("score >= 0.5").collect()}
+    assert {(i, v) for i, v in secret if "production" not in v} == set(enumerate(cases.values()))
+    clean = {r.doc_id: r.text for r in secrets.redact(docs).collect()}
+    assert clean[0] == "login password=[SECRET] now" and clean[1] == "password=[SECRET], user=bob"
+    assert all(clean[200 + i] == t for i, t in enumerate(harmless))
