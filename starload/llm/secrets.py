@@ -4,9 +4,9 @@ Every long run of key characters with a digit in it is a finding, and so is ever
 secret's name, whatever its length and characters. A random forest judges findings by length, changes
 between character classes, how much of them common words cover, whether they are part of a path or an
 address, whether they stand for a value rather than being one, and the words before them. It is trained
-on labelled findings.
+on labelled findings and a few fixed examples, so that it knows both kinds in every corpus.
 
-Null texts count as empty. Without labelled findings of both kinds nothing is dropped as a false positive.
+Null texts count as empty.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.llm.spans import matches, words_before
@@ -41,6 +41,18 @@ PROSE = r"(?<![a-z_-])(secret|token|pass|auth|bearer|credentials?):\s+$"
 MASK = "[SECRET]"
 FEATURES = ("length", "class_changes", "distinct", "letters", "dictionary", "in_path", "secret_word", "assigned", "stands_in")
 
+#: Text before a value, the value, and 1 for a secret or 0. All credentials here are made up.
+EXAMPLES = (
+    ("password=", "hunter2024", 1), ("password: ", "tr0ub4dor&3", 1), ("db_password = '", "blue!Kite", 1), ("pwd=", "sunshine", 1),
+    ("api_key = \"", "9f3ab27c61de4508b7aa", 1), ("secret_key: ", "wJq8/Zt5Rk+2LmVx7PdN", 1), ("authorization: bearer ", "kX93.mmQ2-aa71", 1),
+    ("use ", "QZIA3X7YPLM2K9RT5WBN", 1), ("key ", "4be19c07fa6d83b25e90c1d7a8f36b42", 1), ("with ", "tk_live_8Hs2Kq9ZxW4mB7vR1nTc", 1),
+    ("sent ", "Zm9vYmFyMTIzcXV4OTg3eHl6", 1), ("", "b7e2f90a1c6d4385e9f0a2b4c6d8e1f3a5b7c9d0", 1),
+    ("call ", "100000000000000007", 0), ("number ", "4929123412341234", 0), ("", "20240115103000123", 0), ("id: ", "00000000000012345", 0),
+    ("on ", "2024-01-15-10-30-00", 0), ("see ", "covid-19-vaccine-rollout-plan", 0), ("the ", "top-10-places-to-visit", 0),
+    ("open ", "test_file_version_2", 0), ("https://example.com/", "news/2024/01/some-long-title", 0), ("/home/", "user/data/image_0001", 0),
+    ("password = ", "None", 0), ("token: ", "string", 0), ("token = ", "self.next_token(", 0), ("the secret: ", "practice", 0),
+)
+
 
 def findings_in(text: Column) -> Column:
     """Array of start, end, value and the lower-cased text before each finding."""
@@ -79,14 +91,20 @@ def evident_labels(findings: DataFrame) -> DataFrame:
     return findings.withColumn("label", F.when(F.col("stands_in") == 1, 0.0).when(named, 1.0).when(harmless, 0.0)).filter("label is not null")
 
 
+def examples(spark: SparkSession) -> DataFrame:
+    """The fixed examples with features and label."""
+    rows = F.array(*[F.struct(F.lit(b).alias("before"), F.lit(v).alias("value"), F.lit(float(y)).alias("label")) for b, v, y in EXAMPLES])
+    return with_features(spark.range(1).select(F.inline(rows)))
+
+
 def judge(findings: DataFrame, labelled: DataFrame, most: int = 20000, seed: int = 11) -> DataFrame:
     """Add ``score``, the forest's share of votes for a secret, to findings with features.
 
-    At most about ``most`` labelled findings of each kind are used, picked by hash.
+    At most about ``most`` labelled findings of each kind are used, picked by hash; the fixed examples are among them.
     """
+    columns = ["before", "value", "label", *FEATURES]
+    labelled = labelled.select(*columns).union(examples(findings.sparkSession).select(*columns))
     sizes = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
-    if len(sizes) < 2:
-        return findings.withColumn("score", F.lit(1.0))
     share = F.when(F.col("label") == 1, most / sizes[1.0]).otherwise(most / sizes[0.0])
     sample = labelled.filter(F.pmod(F.xxhash64("value", "before"), F.lit(1 << 20)) < share * (1 << 20))
     inputs = VectorAssembler(inputCols=list(FEATURES), outputCol="features")

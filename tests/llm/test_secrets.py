@@ -48,3 +48,15 @@ def test_values_assigned_to_a_secrets_name_are_found_whole(spark):
     clean = {r.doc_id: r.text for r in secrets.redact(docs).collect()}
     assert clean[0] == "login password=[SECRET] now" and clean[1] == "password=[SECRET], user=bob"
     assert all(clean[200 + i] == t for i, t in enumerate(harmless))
+
+
+# Texts and the key made up for the test.
+def test_corpora_with_one_kind_of_finding_are_judged(spark):
+    small = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "documents.parquet"))
+    rows = secrets.scan(small).collect()
+    assert rows and all((r.score >= 0.5) == any(c.isalpha() for c in r.value) for r in rows)
+    texts = ["call 123456789012345678", "see https://example.org/2024/some-long-title-here", "use 7c1e94b0d2fa4836a5e7", "password=" + "a." * 50000 + "b"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.text for r in secrets.redact(docs.filter("doc_id < 3")).orderBy("doc_id").collect()] == [*texts[:2], "use [SECRET]"]
+    named = docs.filter("doc_id = 3").withColumn("text", F.concat("text", F.lit("7")))
+    assert [r.text for r in secrets.redact(named).collect()] == ["password=[SECRET]"]
