@@ -25,15 +25,24 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of similar ones, once. Documents without an id stay."""
-    groups = set_join.jaccard_components(docs)
-    copies = groups.filter("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
-    repeated = docs.groupBy("doc_id").count().filter("count > 1 and doc_id is not null").select("doc_id")
+    """Keep the document with the smallest id of each group of similar ones, once.
+
+    Different texts may share an id or have none, so rows are told apart by id, source and text.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", F.coalesce("source", F.lit("")), F.coalesce("text", F.lit(""))))
+    groups = set_join.jaccard_components(keyed.select(F.col("_key").alias("doc_id"), "text")).filter("doc_id <> component_id")
+    target = f"{work_dir(spark, 'near_copies')}/members"
+    groups.select(F.explode(F.array("doc_id", "component_id")).alias("_key"), "component_id").distinct().write.parquet(target)
+    members = spark.read.parquet(target)
+    named = members.join(keyed.select("_key", "doc_id", "source"), "_key")
+    first = named.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "source", "_key")).alias("first"))
+    copies = members.join(first.select("first._key"), "_key", "left_anti").select("_key")
+    kept = keyed.join(copies, "_key", "left_anti").select(*keyed.columns)
+    repeated = keyed.groupBy("_key").count().filter("count > 1").select("_key")
     if repeated.isEmpty():
-        return kept
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(*docs.columns)
+        return kept.drop("_key")
+    once = kept.join(repeated, "_key", "left_semi").dropDuplicates(["_key"])
+    return kept.join(repeated, "_key", "left_anti").unionByName(once).select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
