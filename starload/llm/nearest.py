@@ -7,8 +7,8 @@ curve, as with vectors that have no structure, this misses some; so a sweep foll
 the first ordering. Each block's centre and radius bound the inner products in it, and only blocks that
 could still improve a query's result are compared with it. The final result is exact.
 
-Vectors that are null, zero, of another length than the longest, or hold null or non-finite
-components take no part. Rows equal in id and vector count once. Of very many equal vectors only
+A query is compared with the vectors of its own length. Vectors that are null, zero, or hold null or
+non-finite components take no part. Rows equal in id and vector count once. Of very many equal vectors only
 the smallest ids can be among the nearest, so only those are indexed.
 """
 
@@ -65,7 +65,12 @@ def usable(vector: Column) -> Column:
 
 
 def best_in_block(rows: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The ``k`` best vectors of a block for each query in it; ``floor`` is the score that a query has to reach."""
+    """The ``k`` best vectors of a block for each query in it, for each vector length."""
+    return pd.concat([best_of_length(part, k) for _, part in rows.groupby(rows["vector"].map(len))])
+
+
+def best_of_length(rows: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The ``k`` best of equally long vectors for each query among them; ``floor`` is the score that a query has to reach."""
     asked = rows["is_query"].to_numpy()
     queries, held = rows[asked], rows[~asked]
     if not len(queries) or not len(held):
@@ -112,8 +117,6 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, orderings: int = 4
 
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector"), F.coalesce(is_query, F.lit(False)).alias("is_query"))
     rows = rows.filter(F.col("vec_id").isNotNull() & usable(F.col("vector")))
-    longest = rows.agg(F.max(F.size("vector"))).first()[0]
-    rows = rows.filter(F.size("vector") == F.lit(longest))
     copies = Window.partitionBy(F.xxhash64("vector")).orderBy("vec_id")
     distinct = rows.select("vec_id", "vector").withColumn("copy", F.dense_rank().over(copies)).filter(F.col("copy") <= k + 1).drop("copy")
     held = distinct.dropDuplicates(["vec_id", "vector"]).withColumn("is_query", F.lit(False))
@@ -121,12 +124,13 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, orderings: int = 4
 
     def keys(batches):
         for batch in batches:
-            matrix = np.stack(batch["vector"]).astype(np.float64)
-            for o in range(orderings):
-                yield batch.assign(ordering=o, key=curve_keys(matrix, o))
+            for length, part in batch.groupby(batch["vector"].map(len)):
+                matrix = np.stack(part["vector"]).astype(np.float64)
+                for o in range(orderings):
+                    yield part.assign(ordering=o, length=length, key=curve_keys(matrix, o))
 
-    keyed = held.union(asked).mapInPandas(keys, "vec_id long, vector array<double>, is_query boolean, ordering int, key long")
-    ranked = global_rank(keyed, ["ordering", "key", "vec_id", "is_query"], rank_col="place")
+    keyed = held.union(asked).mapInPandas(keys, "vec_id long, vector array<double>, is_query boolean, ordering int, length int, key long")
+    ranked = global_rank(keyed, ["ordering", "length", "key", "vec_id", "is_query"], rank_col="place")
     placed = stored(ranked.withColumn("block", F.floor(F.col("place") / block)).withColumn("floor", F.lit(float("-inf"))), "placed")
     around = F.when(F.col("is_query"), F.array(F.col("block") - 1, F.col("block"), F.col("block") + 1)).otherwise(F.array("block"))
     windows = placed.select("vec_id", "vector", "is_query", "floor", "ordering", F.explode(around).alias("block"))

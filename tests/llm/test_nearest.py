@@ -47,3 +47,13 @@ def test_curve_visits_neighbouring_cells():
     keys = nearest.hilbert_keys(grid, 3)
     assert sorted(keys) == list(range(512))
     assert (np.abs(np.diff(grid[np.argsort(keys)], axis=0)).sum(axis=1) == 1).all()
+
+
+# Vectors made up for the test.
+def test_each_vector_length_is_searched(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, rng.standard_normal(8 if i % 7 else 12).tolist()) for i in range(700)] + [(1000, [1.0] * 13)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    held = [(r.vec_id, r.embedding) for r in table.collect()]
+    wanted = sorted(row for n in (8, 12) for row in expected([r for r in held if len(r[1]) == n]))
+    assert sorted(map(tuple, nearest.search(table, F.col("vec_id") % 20 == 0, block=64).collect())) == wanted
