@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.llm import bpe, fingerprints, language, mixing, nearest, personal_data, repeats, secrets, set_join, url_filter
+from starload.llm import bpe, fingerprints, language, mixing, nearest, packing, personal_data, repeats, resampling, secrets, set_join, url_filter
 from starload.sources.tables import scan_table
 
 MIX_WEIGHTS = (5, 2, 1)
@@ -92,3 +92,15 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 vectors nearest to every twentieth vector."""
     return nearest.search(scan_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Where each piece of every document lies in training sequences of 2,048 tokens."""
+    cut = packing.token_pieces(scan_table(spark, root, "documents"), word_vocabulary())
+    return packing.pack(cut.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Score every document by its likeness to the benchmark texts, and draw five in a hundred by these scores."""
+    drawn = resampling.resample(scan_table(spark, root, "documents"), scan_table(spark, root, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
