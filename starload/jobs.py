@@ -469,3 +469,49 @@ def daily_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
 def revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return facts.revenue_reconciliation(t.rental_records, _dims(t))
+
+
+def fact_export(spark: SparkSession, root: str) -> DataFrame:
+    """Append the loaded fact to one target per file format and read every target back."""
+    from starload.session import work_dir
+    from starload.sources.tables import FILE_FORMATS, export_fact
+    folder = work_dir(spark, "fact_export")
+    return export_fact(spark, _t(spark, root).loaded_rentals, {format: f"{folder}/{format}" for format in FILE_FORMATS})
+
+
+def rejected_rental_recovery(spark: SparkSession, root: str) -> DataFrame:
+    """Load every batch, quarantine the rejected rentals, look them up again at the end and add those found to their batches."""
+    from starload.plans.daily_load import batch_days, run_daily_load
+    from starload.plans.recovery import Recovery, rejected_rentals
+    from starload.plans.warehouse import DimensionStore
+    from starload.session import work_dir
+    t = _t(spark, root)
+    warehouse = work_dir(spark, "warehouse")
+    inputs = _load_inputs(t)
+    store = run_daily_load(spark, inputs, warehouse)
+    recovery = Recovery(spark, warehouse)
+    recovery.quarantine.write(rejected_rentals(t.rental_records, t.customer_feed, _dims(t)), batch_days(inputs))
+    customers = DimensionStore(spark, f"{warehouse}/customer_dim").read()
+    recovery.run(facts.Dimensions(locations=t.locations, cars=t.cars, calendar=t.calendar, customers=customers))
+    found = recovery.recovered()
+    return store.read().limit(0).withColumn("cause", F.lit("")) if found is None else found
+
+
+def revenue_restatements(spark: SparkSession, root: str) -> DataFrame:
+    from starload.plans.amounts import revenue_restatements as restatements
+    return restatements(_t(spark, root).rental_records)
+
+
+def implausible_amounts(spark: SparkSession, root: str) -> DataFrame:
+    from starload.plans.amounts import implausible_amounts as implausible
+    return implausible(_t(spark, root).rental_records)
+
+
+def reporting_fact_table(spark: SparkSession, root: str) -> DataFrame:
+    """Run the daily load and merge its fact table with the earlier loads into one table for reports."""
+    from starload.plans.reporting import refresh_reporting_table
+    from starload.plans.warehouse import FactStore
+    from starload.session import work_dir
+    table = FactStore(spark, work_dir(spark, "reporting"))
+    refresh_reporting_table(table, _t(spark, root).loaded_rentals, daily_rental_load(spark, root))
+    return table.read()

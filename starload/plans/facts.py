@@ -196,10 +196,14 @@ def drop_unresolved(df: DataFrame, keys: list[str] = KEY_NAMES) -> DataFrame:
     return df.dropna(subset=list(keys))
 
 
-def project_fact(df: DataFrame) -> DataFrame:
+def fact_columns() -> list[Column]:
     """The stored fact columns in table order, typed as the fact table declares them."""
     from starload.schemas import RENTALS_FACT_STORED
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in RENTALS_FACT_STORED.fields])
+    return [F.col(f.name).cast(f.dataType) for f in RENTALS_FACT_STORED.fields]
+
+
+def project_fact(df: DataFrame) -> DataFrame:
+    return df.select(*fact_columns())
 
 
 def build_rentals_fact(raw: DataFrame, dims: Dimensions) -> DataFrame:

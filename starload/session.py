@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 LOCAL_CONF = {
     "spark.sql.shuffle.partitions": "8",
@@ -77,3 +77,9 @@ def work_dir(spark: SparkSession, name: str) -> str:
     elif path.startswith("/"):
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write a DataFrame to the shared checkpoint folder once and go on from there."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
