@@ -91,17 +91,19 @@ def scan_customer_csv(spark, path: str, batch_date: str | None = None) -> DataFr
     ``batch_date`` (``yyyy-MM-dd``) labels all lines; when omitted it is taken from the
     ``yyyymmdd`` right before the file's extension, or at the end of its folder's name.
     """
-    text = spark.read.text(path).withColumn("_file", F.input_file_name())
     from pyspark.sql import Window
-    # Line order within a file: Spark reads a small text file in order within one split.
-    numbered = text.withColumn("_pos", F.monotonically_increasing_id())
-    w = Window.partitionBy("_file").orderBy("_pos")
-    from starload.sources.rentals_json import FILE_DATE_PATTERN, FOLDER_DATE_PATTERN
-    digits = F.coalesce(F.nullif(F.regexp_extract("_file", FILE_DATE_PATTERN, 1), F.lit("")),
-                        F.nullif(F.regexp_extract("_file", FOLDER_DATE_PATTERN, 1), F.lit("")))
-    day = F.to_date(F.lit(batch_date)) if batch_date else F.to_date(digits, "yyyyMMdd")
-    return numbered.select(day.alias("batch_date"), F.row_number().over(w).cast("int").alias("line_no"),
-                           F.col("value").alias("line"))
+
+    from starload.sources.rentals_json import file_date
+    # A large file is read in ranges. Each numbers its own lines, after the lines of the ranges before it.
+    text = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("_file"),
+                                        F.col("_metadata.file_block_start").alias("_start"), F.monotonically_increasing_id().alias("_pos"))
+    earlier = Window.partitionBy("_file").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = (text.groupBy("_file", "_start").agg(F.count(F.lit(1)).alias("_n"))
+              .select("_file", "_start", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")))
+    own = F.row_number().over(Window.partitionBy("_file", "_start").orderBy("_pos"))
+    day = F.to_date(F.lit(batch_date)) if batch_date else file_date(F.col("_file"))
+    return (text.withColumn("_own", own).join(ranges, ["_file", "_start"])
+            .select(day.alias("batch_date"), (F.col("_before") + F.col("_own")).cast("int").alias("line_no"), F.col("value").alias("line")))
 
 
 # DuckDB statements stating the parse over the raw ``customer_feed`` table -------------------
