@@ -47,8 +47,8 @@ def _effects(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def json_objects(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """``file`` and ``element`` (JSON text) of every object in files that hold one array of objects, or one object each.
 
-    Null and other elements that aren't objects are left out, as is an object that the file's end cuts off. Compressed files
-    can't be cut and are one range.
+    Null and other elements that aren't objects are left out. An object that the file's end cuts off may come as incomplete
+    text, which parses to NULLs. Compressed files can't be cut and are one range.
     """
     text = spark.read.text(path, lineSep="}").select(F.col("_metadata.file_path").alias("file"),
                                                      F.col("_metadata.file_block_start").alias("start"), "value")

@@ -59,11 +59,13 @@ def test_ranges_give_the_rows_of_a_whole_read(spark, small_ranges, indent):
 def test_odd_arrays(spark, small_ranges):
     folder = work_dir(spark, "odd_json")
     files = {"empty": ("[]", 0), "blank": ("", 0), "one": ('{"rental_id": "a"}', 1), "mixed": ('[null, 3, {"rental_id": "a"}, {}]\n', 2),
-             "cut": ('[{"rental_id": "a"}, {"rental_id": "b", "car": {"make": "x"}, ', 1), "long": (json.dumps([{"rental_id": "}" * 9000}, {}]), 2)}
+             "cut": ('[{"rental_id": "a"}, {"rental_id": "b", "car": {"make": "x"}, ', 2), "long": (json.dumps([{"rental_id": "}" * 9000}, {}]), 2)}
     for name, (text, n) in files.items():
         path = _write(folder, f"{name}.json", text)
         found = json_objects(spark, path).select(F.from_json("element", RENTAL_JSON).alias("r")).collect()
         assert len(found) == n, name
+        if name == "cut":
+            assert sorted(r.r.rental_id or "" for r in found) == ["", "a"]
     assert max(len(r.r.rental_id or "") for r in found) == 9000
 
 
