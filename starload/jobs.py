@@ -515,3 +515,16 @@ def reporting_fact_table(spark: SparkSession, root: str) -> DataFrame:
     table = FactStore(spark, work_dir(spark, "reporting"))
     refresh_reporting_table(table, _t(spark, root).loaded_rentals, daily_rental_load(spark, root))
     return table.read()
+
+
+def report_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Standard reports kept current: a backlog of batches at once, the last three one by one, and the first once more."""
+    from starload.plans.report_store import ReportStore
+    from starload.session import work_dir
+    t = _t(spark, root)
+    fact = t.loaded_rentals
+    days = sorted(r.batch_date for r in fact.select("batch_date").distinct().collect())
+    store = ReportStore(spark, work_dir(spark, "reports"))
+    for arrived in [days[:-3], *([day] for day in days[-3:]), days[:1]]:
+        store.refresh(fact, arrived, _dims(t))
+    return store.read()
