@@ -6,12 +6,15 @@ again as the next stage's ``docs``. All stages but the last return the columns t
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.llm import bpe, language, mixing, secrets, set_join
+from starload.llm.bloom import KeyFilter
 from starload.llm.queries import MIX_WEIGHTS, is_held_out, word_vocabulary
-from starload.session import work_dir
+from starload.session import intermediate_work, work_dir
 from starload.sources.tables import scan_table
 
 
@@ -30,19 +33,25 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     Different texts may share an id or have none, so rows are told apart by id, source and text.
     """
     keyed = docs.withColumn("_key", F.xxhash64("doc_id", F.coalesce("source", F.lit("")), F.coalesce("text", F.lit(""))))
-    groups = set_join.jaccard_components(keyed.select(F.col("_key").alias("doc_id"), "text")).filter("doc_id <> component_id")
-    target = f"{work_dir(spark, 'near_copies')}/members"
-    groups.select(F.explode(F.array("doc_id", "component_id")).alias("_key"), "component_id").distinct().write.parquet(target)
-    members = spark.read.parquet(target)
+    target = work_dir(spark, "near_copies")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{target}/{name}")
+        return spark.read.parquet(f"{target}/{name}")
+
+    with intermediate_work(spark):
+        groups = set_join.jaccard_components(keyed.select(F.col("_key").alias("doc_id"), "text")).filter("doc_id <> component_id")
+        members = stored(groups.select(F.explode(F.array("doc_id", "component_id")).alias("_key"), "component_id").distinct(), "members")
     named = members.join(keyed.select("_key", "doc_id", "source"), "_key")
     first = named.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "source", "_key")).alias("first"))
-    copies = members.join(first.select("first._key"), "_key", "left_anti").select("_key")
-    kept = keyed.join(copies, "_key", "left_anti").select(*keyed.columns)
-    repeated = keyed.groupBy("_key").count().filter("count > 1").select("_key")
-    if repeated.isEmpty():
-        return kept.drop("_key")
-    once = kept.join(repeated, "_key", "left_semi").dropDuplicates(["_key"])
-    return kept.join(repeated, "_key", "left_anti").unionByName(once).select(*docs.columns)
+    copies = stored(members.join(first.select("first._key"), "_key", "left_anti").select("_key"), "copies")
+    repeated = stored(keyed.groupBy("_key").count().filter("count > 1").select("_key"), "repeated")
+    # Only texts that may be copies travel to the joins; the filter lets all others pass where they are.
+    doubtful = KeyFilter.of(copies.union(repeated).select(F.col("_key").alias("h"))).may_contain(F.col("_key"))
+    checked = keyed.filter(doubtful).join(copies, "_key", "left_anti")
+    once = checked.join(repeated, "_key", "left_semi").dropDuplicates(["_key"])
+    kept = [keyed.filter(~doubtful), checked.join(repeated, "_key", "left_anti"), once]
+    return reduce(DataFrame.unionByName, (rows.select(*docs.columns) for rows in kept))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

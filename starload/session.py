@@ -7,6 +7,7 @@ shared by all executors, so a lost executor never takes written data with it.
 
 from __future__ import annotations
 
+import contextlib
 import os
 import tempfile
 import uuid
@@ -68,10 +69,30 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+_made: list[str] = []
+
+
+@contextlib.contextmanager
+def intermediate_work(spark: SparkSession):
+    """Remove the folders that :func:`work_dir` makes inside this block when it ends.
+
+    Whatever is still needed must have been stored in a folder made before.
+    """
+    first = len(_made)
+    try:
+        yield
+    finally:
+        for made in _made[first:]:
+            path = spark._jvm.org.apache.hadoop.fs.Path(made)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        del _made[first:]
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the shared checkpoint folder for one job run."""
     root = ensure_checkpoint_dir(spark)
     path = f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    _made.append(path)
     if path.startswith("file:"):
         os.makedirs(path[len("file:"):], exist_ok=True)
     elif path.startswith("/"):
