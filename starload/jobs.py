@@ -303,6 +303,8 @@ def customer_scd2_merge(spark: SparkSession, root: str) -> DataFrame:
     day = _first_feed_day(t)
     store = DimensionStore(spark, work_dir(spark, "customer_dim"))
     store.seed(t.customer_versions)
+    if day is None:
+        return store.read()
     lines = t.customer_feed.filter(F.col("batch_date") == F.lit(day))
     store.write(day, scd2_merge_day(store.read(), feeds.ok_feed(lines)))
     return store.read(day)

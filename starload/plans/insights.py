@@ -42,11 +42,12 @@ def customer_segments(fact: DataFrame, customers: DataFrame, calendar: DataFrame
     per = per.withColumn("recency_days", F.datediff(F.lit(latest), F.col("last_start")))
     cuts = per.agg(*[F.percentile_approx(c, SEGMENT_QUANTILES, 10000).alias(c)
                      for c in ("recency_days", "rentals", "revenue")]).first()
+    # Without customers there are no cut points, and no rows to score.
     scored = per.select(
         "customer_id", "rentals", "last_start", "recency_days", "revenue",
-        _score("recency_days", list(cuts["recency_days"]), higher_is_better=False).alias("r_score"),
-        _score("rentals", list(cuts["rentals"])).alias("f_score"),
-        _score("revenue", list(cuts["revenue"])).alias("m_score"))
+        _score("recency_days", list(cuts["recency_days"] or []), higher_is_better=False).alias("r_score"),
+        _score("rentals", list(cuts["rentals"] or [])).alias("f_score"),
+        _score("revenue", list(cuts["revenue"] or [])).alias("m_score"))
     r, f, m = F.col("r_score"), F.col("f_score"), F.col("m_score")
     segment = (F.when((r >= 4) & (f >= 4) & (m >= 4), "champions")
                .when((r >= 3) & (f >= 3), "loyal")
