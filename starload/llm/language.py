@@ -90,20 +90,21 @@ class LanguageModel:
 
 
 def train(labelled: DataFrame, per_language: int = 5000) -> LanguageModel:
-    """Fit on ``labelled`` (text, lang). Rows with a null text or lang are passed over.
+    """Fit on ``labelled`` (text, lang and, if there is one, doc_id). Rows with a null text or lang are passed over.
 
-    At most about ``per_language`` texts of each language are used, picked by the hash of their
-    text; the n-gram counts of all languages together stay small enough for the Spark driver.
+    At most about ``per_language`` texts of each language are used, picked by the hash of id and
+    text, so that copies of one text are picked one by one; the n-gram counts of all languages together stay small enough for the Spark driver.
     """
     bound_batches(labelled.sparkSession)
-    rows = labelled.select("text", "lang").dropna()
+    draw = F.xxhash64(*(c for c in ("doc_id", "text") if c in labelled.columns))
+    rows = labelled.select("text", "lang", draw.alias("draw")).dropna()
     sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     languages = sorted(sizes)
     if len(languages) < 2:
         return LanguageModel(languages, *[np.zeros((0, 0))] * 3)
     code = codewords(len(languages))
     share = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, per_language / sizes[lang]))])
-    sample = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+    sample = rows.filter(F.pmod("draw", F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
     place = {lang: i for i, lang in enumerate(languages)}
 
     def count_grams(batches):

@@ -84,9 +84,12 @@ def secret_findings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
-    """Remove every 400-byte string that occurs more than once from the documents, and digest what is left."""
+    """Remove every 400-byte string that occurs more than once from the documents; what is left, with its digest.
+
+    Where a removal cuts a character in two, ``text`` shows a replacement character."""
     kept = repeats.remove_repeats(scan_table(spark, root, "documents"))
-    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+                       F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:

@@ -23,6 +23,13 @@ def test_odd_rows(spark):
     assert all(0 <= g.score <= 1 for g in got)
 
 
+def test_a_language_of_copies_is_learned(spark):
+    for text in ("the cat sat with the hat", "one two three", "where is my car", "good morning to you"):
+        rows = [(i, text, "en") for i in range(3000)] + [(i, f"le chat numéro {i} est sur la table", "fr") for i in range(3000)]
+        model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), per_language=200)
+        assert model.predict(text)[0] == "en"
+
+
 def test_without_labels_and_with_one_language(spark):
     none = language.train(spark.createDataFrame([], "text string, lang string"))
     assert none.predict("hello") == ("und", 0.0)

@@ -2,6 +2,7 @@ import os
 import random
 
 from starload.llm import repeats
+from starload.llm.queries import repeated_passages
 
 
 def expected(rows, length=400):
@@ -41,3 +42,13 @@ def test_odd_rows(spark):
     assert got(spark, rows) == expected(rows)
     assert got(spark, rows, together=1) == expected(rows)
     assert got(spark, []) == []
+
+
+def test_what_is_left_comes_as_text(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    docs = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{root}/documents.parquet").collect()}
+    rows = repeated_passages(spark, root).collect()
+    assert len(rows) == len(docs) and any(r.n_removed for r in rows)
+    for r in rows:
+        assert (r.text == docs[r.doc_id]) == (r.n_removed == 0)
+        assert "\ufffd" in r.text or len(r.text.encode()) == r.n_bytes - r.n_removed
