@@ -23,6 +23,8 @@ from starload.llm.bloom import KeyFilter
 from starload.session import work_dir
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: Levels shrink a hundredfold each. More are needed only if a listed and an unlisted key share a hash.
+MOST_LEVELS = 24
 
 
 def host_of(url: Column) -> Column:
@@ -81,7 +83,7 @@ def build_cascade(universe: DataFrame, bits_per_key: int = 10, max_bytes: int =
     """Cascade over ``universe`` (key string, listed boolean; keys distinct).
 
     Returns None when the first level would exceed ``max_bytes``, the most that is sent to every
-    task; callers then join with the list instead.
+    task, or when levels cannot tell two keys apart; callers then join with the list instead.
     """
     path = f"{work_dir(universe.sparkSession, 'url_keys')}/keys"
     universe.write.parquet(path)
@@ -93,7 +95,7 @@ def build_cascade(universe: DataFrame, bits_per_key: int = 10, max_bytes: int =
         count = encoded.count()
         if not count:
             return cascade
-        if count * bits_per_key > 8 * max_bytes:
+        if count * bits_per_key > 8 * max_bytes or level == MOST_LEVELS:
             return None
         keys = encoded.select(F.xxhash64("key").alias("h"))
         cascade.levels.append(KeyFilter.of(keys, bits_per_key, max_bytes, salt=level, count=count))

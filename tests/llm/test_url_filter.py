@@ -52,3 +52,8 @@ def test_cascade_is_exact_over_its_universe(spark):
     assert len(cascade.levels) > 2
     wrong = keys.filter(cascade.contains(keys["key"]) != keys["listed"])
     assert wrong.count() == 0
+
+
+def test_keys_that_no_level_tells_apart_end_the_cascade(spark):
+    keys = spark.createDataFrame([("a.org", True), ("a.org", False), ("b.org", True)], "key string, listed boolean")
+    assert uf.build_cascade(keys) is None
