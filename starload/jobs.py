@@ -530,3 +530,20 @@ def report_refresh(spark: SparkSession, root: str) -> DataFrame:
     for arrived in [days[:-3], *([day] for day in days[-3:]), days[:1]]:
         store.refresh(fact, arrived, _dims(t))
     return store.read()
+
+
+def earned_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
+    from starload.plans.earned import earned_revenue_by_month as earned
+    t = _t(spark, root)
+    return earned(t.loaded_rentals, t.calendar)
+
+
+def warehouse_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Fill a warehouse with the original load, repair it and return its fact table."""
+    from starload.plans.daily_load import run_daily_load
+    from starload.plans.repair import Repair
+    from starload.session import work_dir
+    warehouse = work_dir(spark, "warehouse")
+    facts_ = run_daily_load(spark, _load_inputs(_t(spark, root)), warehouse, literal=True)
+    Repair(spark, warehouse).run()
+    return facts_.read()

@@ -34,6 +34,16 @@ def _known(df: DataFrame, dim: DataFrame, on: dict[str, str], name: str) -> Data
     return df.join(values, list(on), "left").withColumn(name, F.coalesce(name, F.lit(False)))
 
 
+def mark_known(flat: DataFrame, dims: Dimensions) -> DataFrame:
+    """Add whether car, locations and dates of flat rentals are in their dimensions: _car, _pickup, _dropoff, _start and _end."""
+    flat = _known(flat, dims.cars, {"make": "make", "model": "model", "year": "year"}, "_car")
+    flat = _known(flat, dims.locations, {"pickup_location": "location_name"}, "_pickup")
+    flat = _known(flat, dims.locations, {"dropoff_location": "location_name"}, "_dropoff")
+    flat = _known(flat, dims.calendar, {"start_date": "date"}, "_start")
+    flat = _known(flat, dims.calendar, {"end_date": "date"}, "_end")
+    return flat
+
+
 def rejected_rentals(rentals: DataFrame, feed_lines: DataFrame, dims: Dimensions) -> DataFrame:
     """Complete rentals with a key missing on their own day, with measures and what was missing.
 
@@ -46,11 +56,7 @@ def rejected_rentals(rentals: DataFrame, feed_lines: DataFrame, dims: Dimensions
     # Stored, so that Spark can split a customer with very many rentals in the join.
     since = stored(since)
     flat = add_measures(flatten_rentals(drop_incomplete(rentals))).join(since, "customer_id", "left")
-    flat = _known(flat, dims.cars, {"make": "make", "model": "model", "year": "year"}, "_car")
-    flat = _known(flat, dims.locations, {"pickup_location": "location_name"}, "_pickup")
-    flat = _known(flat, dims.locations, {"dropoff_location": "location_name"}, "_dropoff")
-    flat = _known(flat, dims.calendar, {"start_date": "date"}, "_start")
-    flat = _known(flat, dims.calendar, {"end_date": "date"}, "_end")
+    flat = mark_known(flat, dims)
     missing = {"missing_customer": ~F.coalesce(F.col("_since") <= F.col("batch_date"), F.lit(False)),
                "missing_name": ~(F.col("_car") & F.col("_pickup") & F.col("_dropoff")),
                "missing_date": ~(F.col("_start") & F.col("_end"))}
