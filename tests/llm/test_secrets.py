@@ -1,4 +1,5 @@
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -60,3 +61,24 @@ def test_corpora_with_one_kind_of_finding_are_judged(spark):
     assert [r.text for r in secrets.redact(docs.filter("doc_id < 3")).orderBy("doc_id").collect()] == [*texts[:2], "use [SECRET]"]
     named = docs.filter("doc_id = 3").withColumn("text", F.concat("text", F.lit("7")))
     assert [r.text for r in secrets.redact(named).collect()] == ["password=[SECRET]"]
+
+
+# Texts and credentials made up for the test; digests and keys are random digits.
+def test_precision_and_recall_among_ordinary_text(spark):
+    rng = random.Random(5)
+
+    def digits(n, alphabet="0123456789abcdef"):
+        return "".join(rng.choice(alphabet) for _ in range(n))
+
+    mixed = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    clean = ["password: please contact us", "Your password: ask the front desk", "see https://example.org/a/2024/some-long-title-here-5"]
+    clean += [f"{before}{digits(n)} today" for before, n in [("fixed in commit ", 40), ("sha256: ", 64), ('ETag: "', 32), ("md5 ", 32), ("merge ", 40)] for _ in range(8)]
+    clean += [f"request {digits(8)}-{digits(4)}-{digits(4)}-{digits(4)}-{digits(12)} failed" for _ in range(8)]
+    secret = [f"{before}{digits(n, mixed)} here" for before, n in [("password=", 12), ("api_key: ", 32), ("use ", 40), ('token = "', 24)] for _ in range(8)]
+    secret += [f"api_key={digits(8)}-{digits(4)}-{digits(4)}-{digits(4)}-{digits(12)}", f"secret hash: {digits(40)}", "password: sunshine", "password: sunshine user: bob"]
+    made_up = spark.createDataFrame([(-i, t) for i, t in enumerate(clean + secret, 1)], "doc_id long, text string")
+    corpus = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")).select("doc_id", "text")
+    for docs in (made_up, made_up.union(corpus)):
+        masked = {r.doc_id for r in secrets.redact(docs).filter("doc_id < 0 and contains(text, '[SECRET]')").collect()}
+        wrong, found = [t for i, t in enumerate(clean, 1) if -i in masked], [t for i, t in enumerate(secret, len(clean) + 1) if -i in masked]
+        assert not wrong and len(found) == len(secret), (wrong, set(secret) - set(found))
