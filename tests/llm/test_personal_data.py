@@ -67,3 +67,22 @@ def test_reliable_labelers_are_told_from_poor_ones(spark):
     rows = [("card", [1, 1, 1, 0], 400), ("card", [1, 0, 0, 0], 400), ("card", [-1, 1, 0, -1], 100), ("card", [-1, 0, 0, -1], 100)]
     got = {tuple(r.votes): r.p for r in pd_.label_probabilities(spark.createDataFrame(rows, "kind string, votes array<int>, n long")).collect()}
     assert got[(1, 0, 0, 0)] > 0.9 and got[(-1, 1, 0, -1)] < 0.1
+
+
+# Numbers and addresses made up for the test.
+def test_classifier_adds_national_numbers_in_sentences(spark):
+    yes = ["my phone is 212-555-0187", "call (415) 555-0133 after six", "Fax: 303.555.0199"]
+    no = ["order 212-555-0187", "invoice no. 415-555-0133", "the ratio 303.555.0199 was", "card 4111 1111 1111 1112", "host 300.1.2.3"]
+    made_up = spark.createDataFrame([(-i, t) for i, t in enumerate(yes + no, 1)], "doc_id long, text string")
+    corpus = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")).select("doc_id", "text")
+    for docs in (made_up, made_up.union(corpus)):
+        got = {r.doc_id: r for r in pd_.find_personal_data(docs).collect()}
+        assert [[s.kind for s in got[-i].spans] for i in range(1, len(yes + no) + 1)] == [["phone"]] * len(yes) + [[]] * len(no)
+        assert sum(len(r.spans) > len(r.base) for i, r in got.items() if i >= 0) == 0
+
+
+def test_valid_cards_among_many_plain_numbers_are_likely_true(spark):
+    """As in ordinary text: most runs of digits are no cards, and many of them begin like one."""
+    rows = [("card", [-1, 0, 0, 0], 50000), ("card", [-1, 1, 0, 0], 20000), ("card", [-1, 0, 0, -1], 900), ("card", [1, 1, 0, 0], 12), ("card", [1, 1, 1, 0], 7)]
+    got = {tuple(r.votes): r.p for r in pd_.label_probabilities(spark.createDataFrame(rows, "kind string, votes array<int>, n long")).collect()}
+    assert min(p for votes, p in got.items() if votes[0] == 1) > 0.9 and max(p for votes, p in got.items() if votes[0] == -1) < 0.1
