@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from starload import jobs
 from starload.operators.keys import global_rank
 from starload.plans.daily_load import dimension_timeline
-from starload.schemas import CUSTOMER_COLUMNS
+from starload.plans.warehouse import DimensionStore
+from starload.schemas import CUSTOMER_COLUMNS, CUSTOMER_DIM, CUSTOMER_FEED_LINE
+from starload.session import work_dir
 from starload.sources.customer_feed import parse_customer_lines
 from tests import scd2_model as model
 from tests.oracle import data_root
@@ -127,3 +129,20 @@ def test_global_rank_equals_row_number(spark, partitions):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("k"))
     got = global_rank(df, ["k"], partitions=partitions).collect()
     assert sorted((r.k, r.rank) for r in got) == [(k, k + 1) for k in range(5000)]
+
+
+def test_days_applied_together_store_each_version_once(spark):
+    days = [dt.date(2025, 5, 1) + dt.timedelta(days=i) for i in range(12)]
+    start = spark.createDataFrame([(key, f"c{key}", "old", None, "1", dt.datetime(2025, 1, 1), None, True) for key in range(1, 6)], CUSTOMER_DIM)
+    # Customer c1 changes every third day, c9 is new on the fifth.
+    lines = [(day, 1, f"c1,name {i // 3},,1") for i, day in enumerate(days)] + [(days[4], 2, "c9,new,,2")]
+    feed = spark.createDataFrame(lines, CUSTOMER_FEED_LINE)
+    together, daily = (DimensionStore(spark, work_dir(spark, name)) for name in ("together", "daily"))
+    for store in (together, daily):
+        store.seed(start)
+    together.write_days(dimension_timeline(together.read(), feed), days)
+    assert spark.read.parquet(f"{together.root}/snapshots/*").count() == together.read().count() == 10
+    for day in (days[0], days[4], days[11]):
+        daily.write_days(dimension_timeline(daily.read(), feed.filter((F.col("batch_date") <= F.lit(day)) & (
+            F.col("batch_date") > F.lit(daily.latest_day() or dt.date(1900, 1, 1))))), [day])
+        assert sorted(map(tuple, together.read(day).collect())) == sorted(map(tuple, daily.read().collect()))
