@@ -73,3 +73,14 @@ def test_daily_load_customer_lookup_is_an_equi_join(spark):
     at = [i for i, line in enumerate(lines) if line.startswith("Right keys") and "_cid" in line]
     condition = next(line for line in lines[at[0]:] if line.startswith("Join condition")) if at else ""
     assert "_vfrom" in condition and "_vclosed" in condition
+
+
+def test_rentals_travel_to_the_customers_without_names(spark):
+    from starload.plans.facts import Dimensions, build_rentals_fact
+    root = data_root("sf0.001")
+    dims = {name: spark.read.parquet(f"{root}/{table}.parquet") for name, table in
+            {"locations": "locations", "cars": "cars", "calendar": "calendar", "customers": "customer_versions"}.items()}
+    rows = build_rentals_fact(spark.read.parquet(f"{root}/rental_records.parquet"), Dimensions(**dims))
+    joins = [line for line in rows._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join " in line]
+    # The outermost join runs last, when names have become keys.
+    assert len(joins) == 6 and "customer_id" in joins[0]
