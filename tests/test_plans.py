@@ -84,3 +84,9 @@ def test_rentals_travel_to_the_customers_without_names(spark):
     joins = [line for line in rows._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join " in line]
     # The outermost join runs last, when names have become keys.
     assert len(joins) == 6 and "customer_id" in joins[0]
+
+
+def test_medians_are_sent_to_the_rentals(spark):
+    # A few cars have all the rentals, so shuffling rentals by car would leave large groups to single tasks.
+    plan = plan_of(jobs.implausible_amounts(spark, data_root("sf0.001")))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
