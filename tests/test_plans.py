@@ -90,3 +90,8 @@ def test_medians_are_sent_to_the_rentals(spark):
     # A few cars have all the rentals, so shuffling rentals by car would leave large groups to single tasks.
     plan = plan_of(jobs.implausible_amounts(spark, data_root("sf0.001")))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_only_repeated_ids_have_their_rows_compared(spark):
+    plan = jobs.duplicate_rental_ids(spark, data_root("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan.split("Join LeftSemi")[0] and "Aggregate" not in plan.split("Join LeftSemi")[1]
