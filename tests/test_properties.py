@@ -80,3 +80,15 @@ def test_csv_line_round_trip(spark, fields):
     got = parse_customer_lines(df).first()
     assert got.status == "ok"
     assert (got.customer_id, got.name, got.email, got.phone) == tuple(v if v != "" else None for v, _ in fields)
+
+
+def test_upsert_counts_versions_of_ids_sent_once_and_again(spark):
+    from starload.plans.upserts import ARRIVALS, STATE, present
+    day = dt.datetime(2025, 7, 1)
+    table = spark.createDataFrame([(i, *[None] * 13) for i in ("once", "twice")], STATE)
+    arrivals = spark.createDataFrame([("once", day), ("twice", day), ("twice", day + dt.timedelta(1))], ARRIVALS)
+    rows = present(table, arrivals)
+    assert {r.rental_id: r.versions for r in rows.collect()} == {"once": 1, "twice": 2}
+    # Only rows whose id may have come again go to the join.
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert "accepts" in plan.split("Join LeftOuter")[1]
