@@ -51,3 +51,12 @@ def test_second_run_and_untouched_batches_are_not_written(spark):
     assert got == expected([*first, *map(tuple, later.collect())])
     assert refresh_reporting_table(table, history, later) == []
     assert refresh_reporting_table(FactStore(spark, work_dir(spark, "reporting")), history.limit(0)) == []
+
+
+def test_only_rentals_that_may_repeat_are_grouped(spark):
+    rows = spark.createDataFrame([_row(f"r{i}", 1) for i in range(2000)] + [_row("r7", 2)], RENTALS_FACT_STORED)
+    merged = one_row_per_rental(rows)
+    assert merged.count() == 2000
+    # The grouped rows come first: those of "r7", and the few that the filter takes for repeated.
+    grouped = merged._jdf.queryExecution().optimizedPlan().children().head()
+    assert "Aggregate" in grouped.toString() and "accepts" in grouped.toString()
