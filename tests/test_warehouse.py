@@ -105,3 +105,25 @@ def test_fact_preview_and_batch_scan(spark):
         raise AssertionError("accepted bad date text")
     except ValueError:
         pass
+
+
+def test_rows_are_computed_once_for_a_rewrite(spark):
+    from starload.plans.warehouse import FactStore
+    from starload.schemas import RENTALS_FACT_STORED
+    days = [dt.date(2025, 7, 1), dt.date(2025, 7, 2)]
+    rows = spark.createDataFrame([(str(i), 1, 1, 1, 1, 1, 1, 1.0, 1, 1, 1.0, 1.0, False, day) for i, day in enumerate(days)], RENTALS_FACT_STORED)
+    store = FactStore(spark, work_dir(spark, "rewrite"))
+    assert store.write_days(rows, days) == {day: 1 for day in days}
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    # The second day is empty now; its old row must not count.
+    store.write_days(rows.filter(F.col("batch_date") == days[0]).mapInPandas(count, rows.schema), days)
+    assert computed.value == 1 and store.committed() == {days[0]: 1, days[1]: 0}
+    store.write_days(rows.limit(0), days)
+    store.write_days(rows.filter("false"), days)
+    assert store.committed() == {day: 0 for day in days} and store.read().count() == 0
