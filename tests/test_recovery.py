@@ -14,6 +14,7 @@ from starload.plans.warehouse import DimensionStore
 from starload.session import work_dir
 from starload.sources.tables import Tables
 from tests.oracle import data_root
+from tests.shuffles import shuffles
 
 
 def smallest(pairs):
@@ -88,3 +89,9 @@ def test_interrupted_and_repeated_recoveries_add_each_rental_once(spark):
         assert store.read().count() == loaded + found
         assert recovery.quarantine.read().count() == waiting - found
         assert sum(store.committed().values()) == loaded + found
+
+
+def test_only_doubtful_rentals_are_shuffled(spark):
+    t = Tables(spark, data_root("sf0.001"))
+    rejects = rejected_rentals(t.rental_records, t.customer_feed, Dimensions(t.locations, t.cars, t.calendar, t.customer_versions))
+    assert sum(rows for rows, _ in shuffles(rejects)) < t.rental_records.count() / 2
