@@ -6,7 +6,9 @@ import io
 import pytest
 
 from starload import jobs
+from starload.sources.tables import Tables
 from tests.oracle import data_root
+from tests.shuffles import shuffles
 
 JVM_ONLY = [
     "rentals_fact_build", "rental_key_resolution", "load_row_counts", "unresolved_key_counts", "rental_rejects",
@@ -86,6 +88,14 @@ def test_rentals_travel_to_the_customers_without_names(spark):
     assert len(joins) == 6 and "customer_id" in joins[0]
 
 
+def test_rentals_travel_to_their_batch_without_date_keys(spark):
+    from starload.plans.facts import Dimensions, build_rentals_fact
+    t = Tables(spark, data_root("sf0.001"))
+    dims = Dimensions(t.locations, t.cars, t.calendar, t.customer_versions)
+    sent = [columns for _, columns in shuffles(build_rentals_fact(t.rental_records, dims, by_batch=True)) if "rental_id" in columns]
+    assert sent and not any("date_key" in columns for columns in sent)
+
+
 def test_medians_are_sent_to_the_rentals(spark):
     # A few cars have all the rentals, so shuffling rentals by car would leave large groups to single tasks.
     plan = plan_of(jobs.implausible_amounts(spark, data_root("sf0.001")))
